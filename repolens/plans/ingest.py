@@ -137,3 +137,17 @@ def load_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     audit_foreign_keys(spark, data_dir)
     audit_column_domains(spark, data_dir)
     return table_counts(tables)
+
+
+def ingest_new_archive_files(spark: SparkSession, data_dir: str, files_per_batch: int = 256) -> DataFrame:
+    """Incremental load: the archive lands as one folder per archive file and
+    a file stream merges new files into the tables batch by batch, resuming
+    from its checkpoint.  Returns each table's row count."""
+    from ..streaming.archive_ingest import ingest_archive_stream, table_counts as counts
+
+    ws = workspace(spark, data_dir)
+    ws.table("ingest/landing", lambda: ws.input("archive_events").repartition("archive_file"),
+             partition_by="archive_file")
+    ingest = ingest_archive_stream(spark, ws.path("ingest/landing"), ws.path("ingest/state"),
+                                   ws.path("ingest/checkpoint"), files_per_batch)
+    return counts(ingest.tables())
