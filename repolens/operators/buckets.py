@@ -14,10 +14,16 @@ _STEP = {"day": "interval 1 day", "month": "interval 1 month", "year": "interval
 
 
 def _dense(buckets: DataFrame, unit: str) -> DataFrame:
-    span = buckets.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
+    """Fill the calendar between the first and last bucket.  The per-bucket
+    table has one row per non-empty calendar unit (bounded by the time span,
+    not by the data), so it is gathered into one map and the dense calendar is
+    read from it in a single projection, without a join."""
+    values = [c for c in buckets.columns if c != "bucket"]
+    span = buckets.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"),
+                       F.map_from_entries(F.collect_list(F.struct("bucket", F.struct(*values)))).alias("m"))
     calendar = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr(_STEP[unit]))).alias("bucket"))
-    return calendar.join(buckets, "bucket", "left")
+        "m", F.explode(F.sequence("lo", "hi", F.expr(_STEP[unit]))).alias("bucket"))
+    return calendar.select("bucket", *[F.element_at("m", F.col("bucket"))[v].alias(v) for v in values])
 
 
 def date_histogram(rows: DataFrame, ts_col: str, unit: str) -> DataFrame:

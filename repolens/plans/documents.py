@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import documents as docs
 from .ingest import loaded_tables
-from .workspace import workspace
+from .workspace import build_concurrently, workspace
 
 TOP_N = 1000
 RANK_BOUND = 10000
@@ -40,13 +40,20 @@ def document_tables(spark: SparkSession, data_dir: str, n: int = TOP_N, k: int =
     d["pushes"] = ws.table(f"{p}/pushes", lambda: docs.document_pushes(t, d["commits"]))
     d["branches"] = ws.table(f"{p}/branches", lambda: docs.document_branches(t, d["pushes"]))
     repos = d["branches"].select("repository_id").distinct()
-    d["releases"] = ws.table(f"{p}/releases", lambda: docs.document_releases(t, repos))
-    d["issue_comments"] = ws.table(f"{p}/issue_comments", lambda: docs.document_issue_comments(t, repos))
-    d["issues"] = ws.table(f"{p}/issues", lambda: docs.document_issues(t, repos, d["issue_comments"]))
-    d["issue_comments"] = d["issue_comments"].join(d["issues"].select("issue_id"), "issue_id", "left_semi")
-    d["review_comments"] = ws.table(f"{p}/review_comments", lambda: docs.document_review_comments(t, repos))
-    d["reviews"] = ws.table(f"{p}/reviews", lambda: docs.document_reviews(t, d["review_comments"]))
-    d["pull_requests"] = ws.table(f"{p}/pull_requests", lambda: docs.document_pull_requests(t, d["reviews"]))
+
+    def issue_side():
+        comments = ws.table(f"{p}/issue_comments", lambda: docs.document_issue_comments(t, repos))
+        return comments, ws.table(f"{p}/issues", lambda: docs.document_issues(t, repos, comments))
+
+    def review_side():
+        comments = ws.table(f"{p}/review_comments", lambda: docs.document_review_comments(t, repos))
+        reviews = ws.table(f"{p}/reviews", lambda: docs.document_reviews(t, comments))
+        return comments, reviews, ws.table(f"{p}/pull_requests", lambda: docs.document_pull_requests(t, reviews))
+
+    releases, (ic, issues), (rc, reviews, prs) = build_concurrently([
+        lambda: ws.table(f"{p}/releases", lambda: docs.document_releases(t, repos)), issue_side, review_side])
+    d.update(releases=releases, issue_comments=ic, issues=issues, review_comments=rc, reviews=reviews,
+             pull_requests=prs)
     return d
 
 
@@ -122,7 +129,7 @@ def export_repository_documents(spark: SparkSession, data_dir: str, n: int = TOP
     if not ws.has(f"{_prefix(n, k)}/export"):
         (nested.write.mode("overwrite").option("ignoreNullFields", "false")
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss").json(ws.path(f"{_prefix(n, k)}/export")))
-        ws._written.add(f"{_prefix(n, k)}/export")
+        ws.mark_written(f"{_prefix(n, k)}/export")
     ordinals = docs.document_ordinals(summary_table(spark, data_dir, n, k))
     doc = F.to_json(F.struct(*[F.col(c) for c in nested.columns]),
                     {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"})

@@ -25,7 +25,7 @@ def repair_escaped_json(spark: SparkSession, data_dir: str) -> DataFrame:
     rep = repaired_table(spark, data_dir)
     if not ws.has("dump/repaired_json"):
         rep.where("ok").select("document").write.mode("overwrite").text(ws.path("dump/repaired_json"))
-        ws._written.add("dump/repaired_json")
+        ws.mark_written("dump/repaired_json")
     return rep
 
 

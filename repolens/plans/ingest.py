@@ -15,7 +15,7 @@ from ..operators import audit, extract
 from ..operators.merge import merge_rows
 from ..schemas import TABLE_NAMES
 from ..sources.archive import ROUTED_TYPES, parse_events, scan_event_archive as scan_lines
-from .workspace import workspace
+from .workspace import build_concurrently, workspace
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +132,11 @@ def audit_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch load: stage and validate every line, quarantine failures, write the
     fourteen tables, audit them, and report each table's row count."""
-    quarantine_bad_events(spark, data_dir)
-    tables = loaded_tables(spark, data_dir)
-    audit_foreign_keys(spark, data_dir)
-    audit_column_domains(spark, data_dir)
-    return table_counts(tables)
+    staged_events(spark, data_dir)
+    build_concurrently([lambda: quarantine_bad_events(spark, data_dir)]
+                       + [lambda n=n: loaded_table(spark, data_dir, n) for n in TABLE_NAMES])
+    build_concurrently([lambda: audit_foreign_keys(spark, data_dir), lambda: audit_column_domains(spark, data_dir)])
+    return table_counts(loaded_tables(spark, data_dir))
 
 
 def ingest_new_archive_files(spark: SparkSession, data_dir: str, files_per_batch: int = 256) -> DataFrame:

@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from ..operators import buckets, search as S, terms as T
 from .documents import document_tables, summary_table
-from .workspace import workspace
+from .workspace import build_concurrently, workspace
 
 DEFAULT_TEXT = S.DEFAULT_TEXT
 DEFAULT_GLOB = S.DEFAULT_GLOB
 DEFAULT_BOUND = S.DEFAULT_BOUND
 
 
+def index_tables(spark, data_dir):
+    """Build the word and shingle term tables concurrently, then the weights."""
+    build_concurrently([lambda: english_terms_table(spark, data_dir), lambda: shingle_terms_table(spark, data_dir)])
+    return bm25_table(spark, data_dir)
+
+
 def english_terms_table(spark, data_dir):
     ws = workspace(spark, data_dir)
     return ws.table("index/english_terms", lambda: T.english_terms_of(T.prose_values(document_tables(spark, data_dir))))
@@ -134,7 +140,7 @@ def ngram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bm25_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-field term statistics and BM25 weights."""
-    return bm25_table(spark, data_dir).select("field", "entity_id", "term", "tf", "df", "n_docs", "len",
+    return index_tables(spark, data_dir).select("field", "entity_id", "term", "tf", "df", "n_docs", "len",
                                               "avg_len", "weight")
 
 
@@ -310,12 +316,17 @@ def pull_requests_by_month(spark: SparkSession, data_dir: str, text: str = DEFAU
 def activity_report(spark: SparkSession, data_dir: str, text: str = DEFAULT_TEXT, bound: int = DEFAULT_BOUND,
                     glob: str = DEFAULT_GLOB) -> DataFrame:
     """The aggregation request: the four histograms together, labelled."""
-    parts = [("issues_by_year", issues_by_year(spark, data_dir, text, bound)),
-             ("pushes_by_day", pushes_by_day(spark, data_dir, text, bound, glob)),
-             ("releases_by_month", releases_by_month(spark, data_dir, text, bound)),
-             ("pull_requests_by_month", pull_requests_by_month(spark, data_dir, text, bound))]
+    ws = workspace(spark, data_dir)
+    key = _params_key(text, bound, glob)
+    jobs = [("issues_by_year", lambda: issues_by_year(spark, data_dir, text, bound)),
+            ("pushes_by_day", lambda: pushes_by_day(spark, data_dir, text, bound, glob)),
+            ("releases_by_month", lambda: releases_by_month(spark, data_dir, text, bound)),
+            ("pull_requests_by_month", lambda: pull_requests_by_month(spark, data_dir, text, bound))]
+    # The four histograms are independent: run them as concurrent jobs.
+    tables = build_concurrently([lambda name=name, job=job: ws.table(f"reports/{key}/{name}", job)
+                                 for name, job in jobs])
     out = None
-    for name, df in parts:
+    for (name, _), df in zip(jobs, tables):
         df = df.select(F.lit(name).alias("aggregation"), "key_as_string", "key", "doc_count")
         out = df if out is None else out.unionByName(df)
     return out

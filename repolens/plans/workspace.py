@@ -46,7 +46,8 @@ class Workspace:
         app = spark.sparkContext.applicationId
         self.root = f"{shared_folder(spark)}/repolens-{app}/{digest}"
         self._written: set[str] = set()
-        self._lock = threading.RLock()
+        self._lock = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def input_path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -58,8 +59,13 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def table(self, name: str, build, partition_by=None) -> DataFrame:
-        """The intermediate table ``name``, written by ``build()`` on first use."""
+        """The intermediate table ``name``, written by ``build()`` on first use.
+
+        Safe to call from several threads: each table is written once, and
+        different tables can be written concurrently as separate Spark jobs."""
         with self._lock:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
             if name not in self._written:
                 writer = build().write.mode("overwrite")
                 if partition_by:
@@ -71,6 +77,18 @@ class Workspace:
     def has(self, name: str) -> bool:
         return name in self._written
 
+    def mark_written(self, name: str) -> None:
+        self._written.add(name)
+
+
+def build_concurrently(builders, workers: int = 8) -> list:
+    """Run independent table builds as concurrent Spark jobs (small jobs then
+    share the executors instead of waiting for one another)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda build: build(), builders))
+
 
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """The workspace of ``data_dir`` for the running application."""
