@@ -27,14 +27,24 @@ def index_tables(spark, data_dir):
     return bm25_table(spark, data_dir)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Tokenizing is CPU-bound: when the input arrives in fewer partitions than
+    there are cores (small tables, one file each), spread the rows over all
+    cores first.  Large inputs already have more partitions and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def english_terms_table(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return ws.table("index/english_terms", lambda: T.english_terms_of(T.prose_values(document_tables(spark, data_dir))))
+    return ws.table("index/english_terms",
+                    lambda: T.english_terms_of(_spread(T.prose_values(document_tables(spark, data_dir)))))
 
 
 def shingle_terms_table(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return ws.table("index/shingle_terms", lambda: T.shingle_terms_of(T.prose_values(document_tables(spark, data_dir))))
+    return ws.table("index/shingle_terms",
+                    lambda: T.shingle_terms_of(_spread(T.prose_values(document_tables(spark, data_dir)))))
 
 
 def bm25_table(spark, data_dir):
