@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 #: ``bytes.split()`` without arguments applies exactly this rule.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SPACE = re.compile(r"\s")
+#: A single space or line end between words: no token reaches across it.
+_SPACE = re.compile(r"(?<=\S)[ \n](?=\S)")
 
 
 def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
