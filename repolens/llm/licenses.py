@@ -39,7 +39,7 @@ def _with_pairs(rows: DataFrame, text: str) -> DataFrame:
 
 def _bands(pairs: Column) -> Column:
     def least(seed: int) -> Column:
-        return F.array_min(F.transform(pairs, lambda pair: pair.bitwiseXOR(F.lit(seed))))
+        return F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair, F.lit(seed))))
 
     seeds = random.Random(11)
     return F.array(*[least(seeds.getrandbits(63)) for _ in range(BANDS)])
@@ -59,8 +59,13 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     first word of the window.  Null or empty texts have none.  Repeated rows of
     a doc_id give one row for each license."""
     known = template_table(docs.sparkSession, templates or TEMPLATES)
-    marks = F.array(*[F.lit(mark) for row in known.select("marks").collect() for mark in row.marks])
-    pairs = _with_pairs(docs.select("doc_id", "text"), "text").select("doc_id", "pairs")
+    small = known.select("notice", "marks").collect()
+    marks = F.array(*[F.lit(mark) for row in small for mark in row.marks])
+    wanted = F.array(*[F.lit(pair) for pair in sorted({pair for row in small for pair in row.notice})])
+    # A window shares a MinHash value with a template only through a shared
+    # pair, so documents without any pair of a template need no windows.
+    pairs = (_with_pairs(docs.select("doc_id", "text"), "text").select("doc_id", "pairs")
+             .where(F.arrays_overlap("pairs", wanted)))
     # Each window is cut out before the rows are multiplied, so that no row
     # carries its document's whole array.
     cut = F.transform(F.sequence(F.lit(0), F.size("pairs") - 1, F.lit(STRIDE)), lambda place: F.struct(
