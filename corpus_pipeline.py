@@ -41,9 +41,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Remove word sequences that an earlier document has.  A document of which
     nothing is left goes; n_chars follows the text.  Texts without repeats keep
     their white space."""
-    cleaned = substrings.remove_repeats(docs.withColumn("_whole", F.col("text")))
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("_whole"))
-    cleaned = cleaned.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
+    cleaned = substrings.remove_repeats(docs, respace=False).where("n_removed = 0 or n_removed < n_words")
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cleaned = cleaned.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(kind))

@@ -129,7 +129,7 @@ def _first_documents(window: int):
                 continue
             held.append(part)
             size += part.nbytes
-            if size < 1 << 23:
+            if size < 1 << 21:
                 continue
             table = pa.Table.from_batches(held)
             bucket = table["bucket"].to_numpy()
@@ -172,13 +172,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")), "repeated-windows")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, respace: bool = True) -> DataFrame:
     """``docs`` with every word removed that is covered by a window which also
     starts in a document with a smaller doc_id.
 
     ``docs`` has an integer doc_id and text; other columns stay as they are.
-    The text becomes the kept words joined by one space; n_words and n_removed
-    are added (and replace columns of those names).  Words are runs free of
+    The text becomes the kept words joined by one space (without ``respace``,
+    only where words were removed); n_words and n_removed are added (and replace columns of those names).  Words are runs free of
     ASCII white space, compared unchanged.  All windows are judged on the input.
     A null text stays null, with no words; a document with fewer words than a
     window, or with a null doc_id, keeps all of them.  Rows that repeat a doc_id
@@ -197,7 +197,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 left = np.flatnonzero(np.cumsum(edges)[:-1] == 0)
                 removed = total - len(left)
                 words = [words[k] for k in left.tolist()]
-            out.append((None if text is None else b" ".join(words).decode("utf-8", "surrogatepass"), total, removed))
+            if text is not None and (respace or removed):
+                text = b" ".join(words).decode("utf-8", "surrogatepass")
+            out.append((text, total, removed))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
     places = repeated_windows(docs, window).select(F.col("doc_id").alias("_id"), F.col("places").alias("_places"))

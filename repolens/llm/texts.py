@@ -29,7 +29,7 @@ def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
     yield text[start:]
 
 
-def batches(texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[list[str]]:
+def batches(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[list[str]]:
     """Consecutive texts (null: empty) in lists of about ``size`` characters."""
     group, length = [], 0
     for text in texts:
