@@ -4,8 +4,10 @@ Two sets whose Jaccard similarity reaches the threshold differ in at most k
 shingles, where k follows from their size band.  The shingle domain is cut into
 more than k / 2 parts, so some parts differ in at most one shingle; each part is
 cut in two, and one of its halves then agrees.  Every half is one signature, so
-sufficiently similar sets share at least one.  Sets that share a signature are
-candidates, and candidates are verified on their texts.
+sufficiently similar sets share at least one.  In fact at most k of a set's
+signatures are missing in the other, so its k + 1 rarest suffice, and a set with
+more than k signatures of its own has no partner.  Sets that share one of these
+signatures are candidates, and candidates are verified on their texts.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.llm.components import connected_components
@@ -42,46 +44,47 @@ def size_band(size: int, percent: int) -> int:
     return band
 
 
+def most_different(high: int, percent: int) -> int:
+    """How many shingles similar sets can differ in when the smaller one lies in
+    the band up to ``high``."""
+    return (high + high * 100 // percent) * (100 - percent) // (100 + percent)
+
+
 @lru_cache(maxsize=1 << 12)
-def halves(high: int, percent: int) -> tuple[int, int]:
-    """For pairs with the smaller set in the band up to ``high``: the number of
-    halves, and how many empty ones a set may leave out.
-
-    With s surplus parts at least s + 1 halves of similar sets agree, so a set
-    with at most s empty halves can leave those out: another agreeing half has
-    content.  Where empty halves are too many for that (small sets, or low
-    thresholds), all are left out, and there are so many halves that a pair
-    at the threshold still shares one with content but for odds of about
-    1e-9 (1e-5 for sets of five shingles)."""
-    differ = (high + high * 100 // percent) * (100 - percent) // (100 + percent)
+def halves(high: int, percent: int) -> int:
+    """Number of halves for pairs with the smaller set in the band up to ``high``.
+
+    More than :func:`most_different` halves always leave one that agrees.
+    Empty halves say nothing and are left out, so there are enough halves for a
+    pair at the threshold to share one with content but for odds of about 1e-9
+    (1e-5 for sets of five shingles)."""
+    differ = most_different(high, percent)
     if high <= 40:
-        return 4 * differ + 12, high
-    for surplus in range(differ // 8 + 2):
-        count = 2 * (differ // 2 + 1 + surplus)
-        empty = count * math.exp(-0.8 * high / count)
-        if surplus >= empty + 3.5 * math.sqrt(empty) - 0.5:
-            return count, surplus
+        return 4 * differ + 12
     count = 2 * (differ // 2 + 1)
     while count * math.log1p(-math.exp(-differ / count) * -math.expm1(-0.8 * high / count)) > -20.7:
         count += 2
-    return count, count
+    return count
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set of 64-bit shingles: those it shares with larger
-    sets up to the next band, and with smaller sets down to the band before."""
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Signatures of one set of 64-bit shingles, for partners in its own size
+    band and the next, and in the band before.  The last bit is that of the
+    smaller band.  With them, for either bit: k + 1 less the number of its
+    signatures."""
     band = size_band(len(shingles), percent)
-    out = []
+    out, spare = [], [0, 0]
+    spread = mixed(shingles)
     for at in range(max(band - 1, 0), band + 1):
-        count, surplus = halves(band_top(at, percent), percent)
+        count = halves(band_top(at, percent), percent)
         cell = (shingles % np.uint64(count)).astype(np.int64)
         sums = np.zeros(count, np.uint64)
-        np.add.at(sums, cell, mixed(shingles))
-        empty = np.bincount(cell, minlength=count) == 0
-        labels = np.arange(count, dtype=np.uint64) + np.uint64((at + 1) << 32)
-        found = mixed(sums ^ mixed(labels))
-        out.append(found[~empty] if empty.sum() <= surplus else found)
-    return np.concatenate(out)
+        np.add.at(sums, cell, spread)
+        full = np.flatnonzero(np.bincount(cell, minlength=count))
+        found = mixed(sums[full] ^ mixed(full.astype(np.uint64) + np.uint64((at + 1) << 32)))
+        out.append(found & ~np.uint64(1) | np.uint64(at & 1))
+        spare[at & 1] = most_different(band_top(at, percent), percent) + 1 - len(full)
+    return np.concatenate(out), spare
 
 
 def _described(words: int, percent: int):
@@ -94,7 +97,7 @@ def _described(words: int, percent: int):
                 own, at = ids.slice(at, len(texts)), at + len(texts)
                 data, starts, ends, first = word_bounds(texts, lower=True)
                 ranges = ByteRanges(data)
-                sizes, low, high, found = [], [], [], []
+                sizes, low, high, found, spare = [], [], [], [], []
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
                     last = max(min(a + words, b), a)  # fewer words: one shingle
                     tail = ends[last - 1:b] if b > a else ends[:0]
@@ -102,13 +105,15 @@ def _described(words: int, percent: int):
                     sizes.append(len(shingles))
                     low.append(int(mixed(shingles).sum()) if len(shingles) else 0)
                     high.append(int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()) if len(shingles) else 0)
-                    found.append(signatures(shingles, percent) if len(shingles) else shingles)
+                    own_signatures, left = signatures(shingles, percent) if len(shingles) else (shingles, [0, 0])
+                    found.append(own_signatures)
+                    spare.append(left)
                 offsets = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     own.cast(pa.int64()), pa.array(sizes, pa.int64()),
                     pa.array(np.array(low, np.uint64).view(np.int64)), pa.array(np.array(high, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))],
-                    ["doc_id", "n_shingles", "low", "high", "signatures"])
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64))),
+                    pa.array(spare, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "low", "high", "signatures", "spare"])
     return rows
 
 
@@ -154,15 +159,24 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     of near copies never becomes all its pairs."""
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sets = save(source.mapInArrow(_described(words, percent), "doc_id long, n_shingles long, low long, high long, "
-                                  "signatures array<long>"), "shingle-sets")
+                                  "signatures array<long>, spare array<int>"), "shingle-sets")
     real = sets.where("n_shingles > 0 and doc_id is not null")
     classes = save(real.groupBy("low", "high").agg(F.min("doc_id").alias("class"), F.max("n_shingles").alias("size")),
                    "set-classes")
     signed = (real.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.explode("signatures").alias("signature"), "doc_id"))
-    shared = save(signed.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-                  .where("leader < last").select("signature", "leader"), "shared-signatures")
-    groups = save(signed.join(shared, "signature").distinct(), "signature-groups")
+              .select(F.explode("signatures").alias("signature"), "doc_id", "spare"))
+    shared = save(signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
+                  .where("x < y").select("signature", "n"), "shared-signatures")
+    bit = F.col("signature").bitwiseAND(F.lit(1))
+    own = Window.partitionBy("doc_id", bit)
+    rare = save(signed.join(shared, "signature")
+                .withColumn("place", F.row_number().over(own.orderBy("n", "signature")))
+                .withColumn("common", F.count("*").over(own))
+                .where(F.col("place") <= F.get("spare", bit.cast("int")) + F.col("common"))
+                .select("signature", "doc_id").distinct(), "rare-signatures")
+    leaders = (rare.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+               .where("leader < last").select("signature", "leader"))
+    groups = save(rare.join(leaders, "signature"), "signature-groups")
 
     sizes = classes.select(F.col("class").alias("doc_id"), "size")
     closest = (groups.where("leader < doc_id").groupBy("doc_id", "leader").agg(F.count("*").alias("n"))
@@ -189,7 +203,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     joined = connected_components(links.union(rest)).withColumnRenamed("node", "class")
 
     named = classes.join(joined, "class", "left").select("low", "high", F.coalesce("component", "class").alias("found"))
-    return (sets.drop("signatures").join(named, ["low", "high"], "left")
+    return (sets.drop("signatures", "spare").join(named, ["low", "high"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("found"))
                            .otherwise(F.col("doc_id"))).alias("component_id")))
