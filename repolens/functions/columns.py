@@ -88,3 +88,16 @@ def calendar_bucket(ts, unit: str) -> Column:
 def epoch_millis(day) -> Column:
     """Epoch milliseconds of a DATE's UTC midnight."""
     return F.unix_date(as_col(day)).cast("bigint") * F.lit(86_400_000)
+
+
+def single_json_object(text) -> F.Column:
+    """The text written anew when it is exactly one JSON object, else NULL.
+
+    A parser stops at the end of the first value and so misses what follows.
+    Here the text is parsed as the only element of an array and as the only
+    field of an object: no trailing text is valid in both."""
+    options = {"maxStringLen": str(2**31 - 1)}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", options)
+    one = F.when((F.size(element) == 1) & (F.size(field) == 1), F.get(element, F.lit(0)))
+    return F.when(F.ltrim(text).startswith("{"), one)

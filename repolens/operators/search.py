@@ -233,22 +233,18 @@ def search(d: dict, gate: DataFrame, m: DataFrame, requests: DataFrame) -> dict:
             "qualifying": qual, "issues": issues, "pull_requests": prs}
 
 
-def tolerant_score_order():
-    """Order keys that treat scores within about a relative 1e-9 as equal:
-    the decimal exponent, then the score rounded to nine significant digits."""
-    s = F.col("score")
-    exp = F.when(s == 0, F.lit(-1000)).otherwise(F.floor(F.log10(F.abs(s))))
-    mant = F.when(s == 0, F.lit(0.0)).otherwise(F.round(s / F.pow(F.lit(10.0), exp) * F.lit(1e8)))
-    sign = F.signum(s)
-    return [F.desc(sign), F.desc(exp * sign), F.desc(mant)]
-
-
 def top_hits(hits: DataFrame, requests: DataFrame) -> DataFrame:
-    """The ``size`` best hits of each request, ties to the smaller repository id.
-    Each request's hits are bounded by the document count."""
-    w = Window.partitionBy("request_id").orderBy(*tolerant_score_order(), F.asc("repository_id"))
+    """The ``size`` best hits of each request.  Neighbouring scores within a
+    relative 1e-9 of each other are equal, and ties go to the smaller repository
+    id.  Each request's hits are bounded by the document count."""
+    by_score = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("repository_id"))
+    above, score = F.lag("score").over(by_score), F.col("score")
+    lower = F.coalesce(above - score > F.greatest(F.abs(above), F.abs(score)) * 1e-9, F.lit(True))
+    tied = hits.withColumn("_lower", lower.cast("int")).withColumn("_level", F.sum("_lower").over(
+        by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    best = Window.partitionBy("request_id").orderBy("_level", "repository_id")
     sizes = F.broadcast(requests.select("request_id", "size"))
-    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).join(sizes, "request_id")
+    ranked = tied.withColumn("rank", F.row_number().over(best).cast("int")).join(sizes, "request_id")
     return ranked.where(F.col("rank") <= F.col("size")).select("request_id", "rank", "repository_id", "score")
 
 

@@ -99,7 +99,7 @@ class SearchRun:
         def build():
             exp = self.expansion()
             bm25 = bm25_table(self.spark, self.data_dir)
-            return S.multi_match(bm25, F.broadcast(exp) if exp.count() <= 2_000_000 else exp)
+            return S.multi_match(bm25, exp)
         return self._t("multi_match", build)
 
     def search(self):

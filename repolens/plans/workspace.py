@@ -6,34 +6,26 @@ written table cuts the lineage, survives the loss of executors, and lets later
 jobs prune columns and push filters into the scan.
 
 The workspace lives under the session's ``spark.checkpoint.dir`` (a shared
-folder on a cluster), or under ``spark.sql.warehouse.dir`` when no checkpoint
-folder is configured.  Each Spark application gets its own sub-folder, so a new
-application never reads tables written by an older version of the code.
+folder; a cluster without one is an error, see :mod:`repolens.storage`).  Each
+Spark application gets its own sub-folder, so a new application never reads
+tables written by an older version of the code.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..storage import shared_folder
+
 _LOCK = threading.RLock()
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder for derived tables, read from the session."""
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir")
-    return folder.rstrip("/")
-
-
 def _normalize(path: str) -> str:
-    return path if "://" in path else os.path.abspath(path)
+    return path.rstrip("/")
 
 
 class Workspace:

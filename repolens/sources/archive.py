@@ -7,9 +7,8 @@ distinct line gets ``seq``, its 1-based position in that order.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.columns import natural_sort_key
+from ..functions.columns import natural_sort_key, single_json_object
 from ..operators.numbering import number_rows
 from ..schemas import PAYLOAD_SCHEMA
 
@@ -60,12 +59,8 @@ def parse_events(lines: DataFrame) -> DataFrame:
     Adds ``p`` (the parsed payload), ``ok`` and ``reason``: ``bad_json`` when the
     payload is not one JSON object, ``missing_field`` when a required value is
     absent or NULL.  The payload text is kept only for lines that fail."""
-    schema = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
-    parsed = lines.withColumn("p", F.from_json("payload", schema, {"columnNameOfCorruptRecord": "_corrupt"}))
-    not_object = (F.col("p._corrupt").isNotNull()
-                  & ~F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"),
-                                F.lit(False)))
-    bad_json = F.col("p").isNull() | not_object
+    parsed = lines.withColumn("p", F.from_json("payload", PAYLOAD_SCHEMA))
+    bad_json = F.col("p").isNull() | single_json_object(F.col("payload")).isNull()
     envelope_ok = (F.col("type").isNotNull() & F.col("actor_id").isNotNull()
                    & F.col("actor_login").isNotNull() & F.col("repo_id").isNotNull())
     payload_ok = F.lit(True)

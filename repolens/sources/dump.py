@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import single_json_object
 from ..schemas import DOCUMENT_DDL
 
 # Well-formed UTF-8 sequences over upper-case hex byte pairs.
@@ -45,13 +46,9 @@ def repair_escaped_json(dump: DataFrame) -> DataFrame:
     """(position, repository_id, ok, document) per dump line: ``document`` is the
     repaired line re-serialized when it parses as one JSON object."""
     text = undouble_backslashes(drop_invalid_utf8(F.col("line")))
-    parsed = dump.select("position", F.try_parse_json(text).alias("v"), F.ltrim(text).startswith("{").alias("obj"))
-    ok = F.col("v").isNotNull() & F.coalesce(F.col("obj"), F.lit(False))
-    return parsed.select(
-        "position",
-        F.when(ok, F.try_variant_get("v", "$.id", "bigint")).alias("repository_id"),
-        ok.alias("ok"),
-        F.when(ok, F.to_json("v")).alias("document"))
+    parsed = dump.select("position", single_json_object(text).alias("document"))
+    return parsed.select("position", F.get_json_object("document", "$.id").try_cast("bigint").alias("repository_id"),
+                         F.col("document").isNotNull().alias("ok"), "document")
 
 
 def _size(c) -> F.Column:
