@@ -126,7 +126,7 @@ def load(path: str) -> PrefixEncoder:
 class TextEncoder:
     """Encodes whole texts; what units become is remembered, up to a bound."""
 
-    def __init__(self, path: str, memory: int = 500_000):
+    def __init__(self, path: str, memory: int = 200_000):
         import regex
 
         self.encoder, self.split, self.memory = load(path), regex.compile(PATTERN), memory

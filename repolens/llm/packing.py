@@ -38,7 +38,7 @@ class ChunkEncoder:
     The tokenizer never joins across white space, so a run of other characters
     is encoded once and remembered, up to a bound; frequent runs come early."""
 
-    def __init__(self, path: str, memory: int = 600_000):
+    def __init__(self, path: str, memory: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.memory = Tokenizer.from_file(path), memory
