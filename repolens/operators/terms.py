@@ -3,7 +3,7 @@ n-grams and BM25 term weights, each a DataFrame job over the flat tables."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import is_stop_word, ngrams, stem, tokens
@@ -81,15 +81,18 @@ def ngram_terms(d: dict) -> DataFrame:
 def bm25_weights(english: DataFrame, shingles: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """Per-field BM25 statistics and weights of every (field, entity, term).
 
-    Statistics come from aggregations joined back on their keys (no window
-    over a term or a field, which would put a frequent term in one task)."""
+    One shuffle brings each text's terms together and serves both their counts
+    and the text's length.  Statistics of terms and fields come from
+    aggregations joined back on their keys (no window over a term or a field,
+    which would put a frequent term in one task)."""
     terms = english.select("field", "entity_id", "term").unionByName(shingles.select("field", "entity_id", "term"))
-    tf = terms.groupBy("field", "entity_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
-    lens = tf.groupBy("field", "entity_id").agg(F.sum("tf").cast("int").alias("len"))
+    text = ["field", "entity_id"]
+    tf = (terms.repartition(*text).groupBy(*text, "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+          .withColumn("len", F.sum("tf").over(Window.partitionBy(*text)).cast("int")))
+    lens = tf.groupBy(*text).agg(F.first("len").alias("len"))
     fields = lens.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("len").alias("avg_len"))
     dfs = tf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    out = (tf.join(dfs, ["field", "term"]).join(lens, ["field", "entity_id"])
-           .join(F.broadcast(fields), "field"))  # one row per field
+    out = tf.join(dfs, ["field", "term"]).join(F.broadcast(fields), "field")  # one row per field
     idf = F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.col("tf") + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("len") / F.col("avg_len"))
     weight = idf * F.col("tf") * F.lit(k1 + 1) / norm
