@@ -5,9 +5,9 @@ the chunk closes after that line.  The rule is sequential (every chunk restarts
 its count), so it is computed as a parallel list walk:
 
 1. prefix byte sums over the line order (block offsets, no global sort);
-2. for every line, the end of a chunk that would start there, found with an
-   equi-join on byte buckets of size ``limit`` (a line registers in each bucket
-   its byte range touches);
+2. for every line, the end of a chunk that would start there: line ends and the
+   byte positions sought are sorted together within byte buckets of size
+   ``limit``, and each position takes the next line end;
 3. the chunk starts reachable from the first line, by pointer doubling: each
    round squares the "next start" function with one join, and the set of
    starts grows by joining it with the doubled tables (about log2(chunks)
@@ -52,15 +52,20 @@ def size_bounded_chunks(lines: DataFrame, limit: int, materialize, order_col: st
     # Chunk starting at line i ends at the line j whose byte range
     # (cs_j - bytes_j, cs_j] holds target = cs_i - bytes_i + limit; past the
     # total, it ends at the last line.
-    ranges = pre.select("i", (F.col("cs") - F.col(bytes_col)).alias("lo"), F.col("cs").alias("hi")).where("hi > lo")
-    registered = ranges.select("i", "lo", "hi", F.explode(F.sequence(
-        F.floor(F.col("lo") / F.lit(limit)), F.floor((F.col("hi") - 1) / F.lit(limit)))).alias("bucket"))
-    targets = pre.select(F.col("i").alias("start"), (F.col("cs") - F.col(bytes_col) + F.lit(limit)).alias("t"))
-    tb = targets.withColumn("tb", F.floor((F.col("t") - 1) / F.lit(limit)))
-    covers = (tb["tb"] == registered["bucket"]) & (registered["lo"] < tb["t"]) & (tb["t"] <= registered["hi"])
-    ends = tb.join(registered, covers, "left").groupBy("start").agg(F.min("i").alias("end"))
+    none = F.lit(None).cast("bigint")
+    line_ends = pre.where(F.col(bytes_col) > 0).select(F.col("cs").alias("at"), "i", none.alias("start"))
+    targets = pre.select((F.col("cs") - F.col(bytes_col) + F.lit(limit)).alias("at"), none.alias("i"),
+                         F.col("i").alias("start"))
+    places = line_ends.unionByName(targets).withColumn("bucket", F.floor((F.col("at") - 1) / F.lit(limit)))
+    backwards = (Window.partitionBy("bucket").orderBy(F.desc("at"), F.asc_nulls_last("i"))
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    after = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (places.groupBy("bucket").agg(F.min("i").alias("_i"))  # one row per ``limit`` bytes
+             .select("bucket", F.last("_i", ignorenulls=True).over(after).alias("later")))
+    ends = (places.withColumn("end", F.last("i", ignorenulls=True).over(backwards))
+            .where(F.col("start").isNotNull()).join(later, "bucket"))
     nxt = materialize("next_0", ends.select(
-        F.col("start").alias("i"), (F.coalesce(F.col("end"), F.lit(n_lines)) + 1).alias("nxt")))
+        F.col("start").alias("i"), (F.coalesce(F.col("end"), F.col("later"), F.lit(n_lines)) + 1).alias("nxt")))
     # Pointer doubling: tables[r] maps i to the start 2^r chunks later.
     tables = [nxt]
     terminal = n_lines + 1

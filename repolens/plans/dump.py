@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.chunks import size_bounded_chunks as chunk_lines
 from ..sources import dump as D
-from ..streaming.document_load import index_after_load, stream_create_only
+from ..streaming.document_load import stream_create_only
 from .workspace import workspace
 
 CHUNK_LIMIT = 70254592  # 67 MiB
@@ -63,46 +63,30 @@ def size_bounded_chunks(spark: SparkSession, data_dir: str, limit: int = CHUNK_L
     return chunk_table(spark, data_dir, limit).select("position", "bytes", "chunk")
 
 
-_STAGED_SCHEMA = "position bigint, repository_id bigint, document string, _request bigint"
+def resumable_document_load(spark: SparkSession, data_dir: str, offset: int = 0, batch_lines: int = 16,
+                            state_dir: str | None = None) -> DataFrame:
+    """Stream the valid dump lines from ``offset`` into the index, create-only.
 
-
-def _stage_requests(ws, rows: DataFrame, name: str, request_col) -> str:
-    """Write the documents to send, one file per request, and return the folder."""
-    def build():
-        return rows.withColumn("_request", request_col.cast("bigint")).repartition("_request")
-    ws.table(name, build, partition_by="_request")
-    return ws.path(name)
-
-
-def resumable_document_load(spark: SparkSession, data_dir: str, offset: int = 0,
-                            batch_lines: int = 16) -> DataFrame:
-    """Stream the valid dump lines from ``offset`` into the index, create-only,
-    in batches whose progress the stream's checkpoint records."""
+    ``state_dir``, a shared folder, keeps what has been loaded: a later
+    application that names it again continues where the last one stopped."""
     ws = workspace(spark, data_dir)
     existing = ws.input("indexed_documents").select("doc_id", "repository_id")
     rows = (repaired_table(spark, data_dir).where(F.col("ok") & (F.col("position") >= offset))
-            .select("position", "repository_id", "document"))
-    base = f"dump/resumable_{offset}"
-    staged = _stage_requests(ws, rows, f"{base}/staged", F.floor(F.col("position") / F.lit(batch_lines)))
-    stream_create_only(spark, staged, _STAGED_SCHEMA, existing, ws.path(f"{base}/loaded"),
-                       ws.path(f"{base}/checkpoint"))
-    return index_after_load(spark, existing, ws.path(f"{base}/loaded"))
+            .select("position", "repository_id", "document",
+                    F.floor(F.col("position") / F.lit(batch_lines)).alias("request")))
+    return stream_create_only(rows, existing, state_dir or ws.path(f"dump/resumable_{offset}"))
 
 
-def index_document_dump(spark: SparkSession, data_dir: str, offset: int = 0,
-                        limit: int = CHUNK_LIMIT) -> DataFrame:
+def index_document_dump(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = CHUNK_LIMIT,
+                        state_dir: str | None = None) -> DataFrame:
     """Repair the dump, report lines that stay invalid, and load the valid
-    ones from ``offset`` create-only in size-bounded requests, saving progress
-    after each request; a restart resumes after the last saved request."""
+    ones from ``offset`` create-only in size-bounded requests; ``state_dir``
+    keeps the progress as in :func:`resumable_document_load`."""
     ws = workspace(spark, data_dir)
     repaired = repair_escaped_json(spark, data_dir)
     ws.table("dump/invalid_lines", lambda: repaired.where(~F.col("ok")).select("position"))
     existing = ws.input("indexed_documents").select("doc_id", "repository_id")
-    chunks = chunk_table(spark, data_dir, limit).select("position", "chunk")
+    chunks = chunk_table(spark, data_dir, limit).select("position", F.col("chunk").alias("request"))
     rows = (repaired.where(F.col("ok") & (F.col("position") >= offset)).join(chunks, "position")
-            .select("position", "repository_id", "document", "chunk"))
-    base = f"dump/index_{offset}_{limit}"
-    staged = _stage_requests(ws, rows, f"{base}/staged", F.col("chunk"))
-    stream_create_only(spark, staged, _STAGED_SCHEMA, existing, ws.path(f"{base}/loaded"),
-                       ws.path(f"{base}/checkpoint"))
-    return index_after_load(spark, existing, ws.path(f"{base}/loaded"))
+            .select("position", "repository_id", "document", "request"))
+    return stream_create_only(rows, existing, state_dir or ws.path(f"dump/index_{offset}_{limit}"))

@@ -15,6 +15,7 @@ from ..operators import audit, extract
 from ..operators.merge import merge_rows
 from ..schemas import TABLE_NAMES
 from ..sources.archive import ROUTED_TYPES, parse_events, scan_event_archive as scan_lines
+from ..streaming.archive_ingest import ingest_archive_stream, land_new_files
 from .workspace import build_concurrently, workspace
 
 
@@ -131,7 +132,9 @@ def audit_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch load: stage and validate every line, quarantine failures, write the
-    fourteen tables, audit them, and report each table's row count."""
+    fourteen tables, audit them, and report each table's row count.  If the
+    archive's files have changed since an earlier load, everything is built anew."""
+    workspace(spark, data_dir).refresh("archive_events")
     staged_events(spark, data_dir)
     build_concurrently([lambda: quarantine_bad_events(spark, data_dir)]
                        + [lambda n=n: loaded_table(spark, data_dir, n) for n in TABLE_NAMES])
@@ -139,15 +142,18 @@ def load_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(loaded_tables(spark, data_dir))
 
 
-def ingest_new_archive_files(spark: SparkSession, data_dir: str, files_per_batch: int = 256) -> DataFrame:
-    """Incremental load: the archive lands as one folder per archive file and
-    a file stream merges new files into the tables batch by batch, resuming
-    from its checkpoint.  Returns each table's row count."""
-    from ..streaming.archive_ingest import ingest_archive_stream, table_counts as counts
+def ingest_new_archive_files(spark: SparkSession, data_dir: str, files_per_batch: int = 256,
+                             state_dir: str | None = None) -> DataFrame:
+    """Incremental load: new archive files land as one folder each and a file
+    stream merges them into the tables batch by batch.  Returns each table's
+    row count.
 
+    ``state_dir``, a shared folder, keeps tables and progress: a later
+    application that names it again takes only files that are new since.
+    Without it they last as long as the application."""
     ws = workspace(spark, data_dir)
-    ws.table("ingest/landing", lambda: ws.input("archive_events").repartition("archive_file"),
-             partition_by="archive_file")
-    ingest = ingest_archive_stream(spark, ws.path("ingest/landing"), ws.path("ingest/state"),
-                                   ws.path("ingest/checkpoint"), files_per_batch)
-    return counts(ingest.tables())
+    state = state_dir.rstrip("/") if state_dir else ws.path("ingest")
+    land_new_files(ws.input("archive_events"), f"{state}/landing")
+    ingest = ingest_archive_stream(spark, f"{state}/landing", f"{state}/tables", f"{state}/checkpoint",
+                                   files_per_batch)
+    return table_counts(ingest.tables())

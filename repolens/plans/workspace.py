@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..storage import shared_folder
 
@@ -38,9 +40,23 @@ class Workspace:
         app = spark.sparkContext.applicationId
         self.root = f"{shared_folder(spark)}/repolens-{app}/{digest}"
         self._written: set[str] = set()
+        self._stamps: dict[str, tuple] = {}
         self._lock = threading.Lock()
         self._locks: dict[str, threading.Lock] = {}
 
+    def refresh(self, name: str) -> None:
+        """Forget all derived tables if the files of the input ``name`` (paths,
+        sizes, times) differ from those of the last call.  New tables go to a new
+        folder, so that running readers keep theirs."""
+        files = self.spark.read.format("binaryFile").load(self.input_path(name))
+        stamp = tuple(files.agg(F.count(F.lit(1)), F.sum(
+            F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+        with self._lock:
+            if self._written and self._stamps.get(name) != stamp:
+                self.root = f"{self.root.partition('/at-')[0]}/at-{uuid.uuid4().hex}"
+                self._written.clear()
+            self._stamps[name] = stamp
+
     def input_path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -1,24 +1,24 @@
 """Incremental ingest: merge newly arrived archive files into the tables.
 
 Archive files are read as a file stream, a few files per micro-batch.  Each
-batch is scanned, validated and extracted exactly like the batch load, then
-merged into the previous version of the fourteen tables:
+batch is parsed once, and adds its own part to every table:
 
-* merged tables keep, per key, the first and last arrival keys seen so far
-  (``_first_key`` / ``_last_key``); old state and new candidates reduce through
-  the same ``min_by`` / ``max_by`` aggregate, so first and last values carry
-  across batches whatever the batch boundaries;
-* commits and watch events are appended, numbered after the largest id so far.
+* merged tables get one row per key of the batch, with the first and last
+  arrival keys it saw there (``_first_key`` / ``_last_key``); reading a table
+  reduces the parts with the same ``min_by`` / ``max_by`` rule, so first and
+  last values carry across batches whatever the batch boundaries;
+* commits and watch events are appended with their arrival keys and numbered
+  when read.
 
 The arrival key is (file name with digit runs as numbers, file name, line
-number), so the merge does not depend on the order in which the stream picks
-up files.  Each batch writes a complete new version folder named by its batch
-id and then publishes it; a replayed batch rewrites the same folder from the
-same previous version, so nothing is appended twice.
+number), so the tables do not depend on the order in which the stream picks up
+files.  No batch rewrites earlier parts: writes grow with the new files alone.
+A replayed batch overwrites its own parts, so nothing is added twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import natural_sort_key
 from ..operators import extract
@@ -26,15 +26,20 @@ from ..operators.numbering import number_rows
 from ..schemas import ARCHIVE_SCHEMA, TABLE_NAMES
 from ..sources.archive import parse_events
 
+# Appended tables: candidate rows, order within an archive file, columns after the id.
+APPENDED = {
+    "commits": (extract.commit_rows, ["seq.n", "pos"],
+                ["push_id", "author_name", "author_email", "message", "sha"]),
+    "watch_events": (extract.watch_rows, ["seq.n"], ["actor_id", "repository_id"]),
+}
+
 
 def _arrival_key() -> F.Column:
     return F.struct(natural_sort_key(F.col("archive_file")).alias("k"), F.col("archive_file").alias("f"),
                     F.col("line_no").alias("n"))
 
 
-def _merge(prev: DataFrame, candidates: DataFrame, first, last) -> DataFrame:
-    cand = candidates.select("id", *first, *last, F.col("seq").alias("_first_key"), F.col("seq").alias("_last_key"))
-    rows = cand if prev is None else prev.unionByName(cand)
+def _reduce(rows: DataFrame, first, last) -> DataFrame:
     aggs = [F.min("_first_key").alias("_first_key"), F.max("_last_key").alias("_last_key")]
     if first:
         aggs.append(F.min_by(F.struct(*first), "_first_key").alias("_f"))
@@ -45,84 +50,62 @@ def _merge(prev: DataFrame, candidates: DataFrame, first, last) -> DataFrame:
                       "_first_key", "_last_key")
 
 
-def _append_numbered(prev: DataFrame, rows: DataFrame, order_cols, columns) -> DataFrame:
-    """Append ``rows`` numbered after the largest id of ``prev``, in arrival
-    order (numbering blocks are archive files)."""
-    start = 1
-    if prev is not None:
-        start = (prev.agg(F.max("id")).first()[0] or 0) + 1
-    numbered = number_rows(rows, ["archive_file"], order_cols, "id", start=start,
-                           block_order=[natural_sort_key(F.col("archive_file")), F.col("archive_file")])
-    new = numbered.select(*columns)
-    return new if prev is None else prev.unionByName(new)
-
-
 class ArchiveIngest:
-    """Merge state of the fourteen tables under ``state_dir``."""
+    """The fourteen tables under ``state_dir``, one part per batch."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
 
-    def latest_version(self):
-        try:
-            rows = self.spark.read.json(f"{self.state_dir}/published").agg(F.max("version")).first()
-            return rows[0]
-        except Exception as exc:  # nothing published yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            return None
-
-    def table(self, name: str, version=None) -> DataFrame:
-        version = self.latest_version() if version is None else version
-        return self.spark.read.parquet(f"{self.state_dir}/v{version}/{name}")
+    def _put(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        path = f"{self.state_dir}/{name}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        prev_version = None
-        published = self.latest_version()
-        if published is not None:
-            prev_version = min(published, batch_id - 1)
-            if prev_version < 0:
-                prev_version = None
-
-        def prev(name):
-            return None if prev_version is None else self.table(name, prev_version)
-
         lines = batch.dropDuplicates(["archive_file", "line_no"]).withColumn("seq", _arrival_key())
-        staged = parse_events(lines)
-        out_dir = f"{self.state_dir}/v{batch_id}"
-        bad = staged.where(~F.col("ok")).select("archive_file", "line_no", "event_id", "type", "reason", "payload")
-        if prev("quarantine") is not None:
-            bad = prev("quarantine").unionByName(bad)
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        staged = self._put("events", batch_id, parse_events(lines))
+        self._put("quarantine", batch_id, staged.where(~F.col("ok")).select(
+            "archive_file", "line_no", "event_id", "type", "reason", "payload"))
         valid = staged.where("ok")
+
+        def part(name: str) -> DataFrame:
+            if name in APPENDED:
+                return APPENDED[name][0](valid)
+            extractor, first, last = extract.TABLE_RULES[name]
+            keyed = extractor(valid).withColumns({"_first_key": F.col("seq"), "_last_key": F.col("seq")})
+            return _reduce(keyed, first, last)
+
         for name in TABLE_NAMES:
-            if name == "commits":
-                rows = extract.of_type(valid, "PushEvent").select(
-                    "archive_file", "line_no", F.col("p.push_id").alias("push_id"),
-                    F.posexplode("p.commits").alias("pos", "c"))
-                rows = rows.select("archive_file", "line_no", "pos", "push_id",
-                                   F.substring("c.author.name", 1, 255).alias("author_name"),
-                                   F.substring("c.author.email", 1, 255).alias("author_email"),
-                                   F.nullif(F.replace(F.col("c.message"), F.lit("\u0000"), F.lit("�")),
-                                            F.lit("")).alias("message"),
-                                   F.col("c.sha").alias("sha"))
-                table = _append_numbered(prev(name), rows, [F.col("line_no"), F.col("pos")],
-                                         ["id", "push_id", "author_name", "author_email", "message", "sha"])
-            elif name == "watch_events":
-                rows = extract.of_type(valid, "WatchEvent").select(
-                    "archive_file", "line_no", "actor_id", F.col("repo_id").alias("repository_id"))
-                table = _append_numbered(prev(name), rows, [F.col("line_no")], ["id", "actor_id", "repository_id"])
-            else:
-                extractor, first, last = extract.TABLE_RULES[name]
-                table = _merge(prev(name), extractor(valid), first, last)
-            table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").json(
-            f"{self.state_dir}/published")
+            self._put(name, batch_id, part(name))
+
+    def table(self, name: str) -> DataFrame:
+        """The table ``name`` over all batches so far."""
+        parts = self.spark.read.parquet(f"{self.state_dir}/{name}").drop("batch")
+        if name in APPENDED:
+            _, order, columns = APPENDED[name]
+            file = F.col("_file")
+            numbered = number_rows(parts.withColumn("_file", F.col("seq.f")), ["_file"], [F.col(c) for c in order],
+                                   "id", block_order=[natural_sort_key(file), file])
+            return numbered.select("id", *columns)
+        _, first, last = extract.TABLE_RULES[name]
+        return _reduce(parts, first, last).drop("_first_key", "_last_key")
 
     def tables(self) -> dict:
-        v = self.latest_version()
-        return {name: self.table(name, v).drop("_first_key", "_last_key") for name in TABLE_NAMES}
+        return {name: self.table(name) for name in TABLE_NAMES}
+
+
+def land_new_files(archive: DataFrame, landing_dir: str) -> None:
+    """Add the archive files that have not landed yet, one folder each."""
+    try:
+        landed = archive.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(landing_dir)
+    except AnalysisException as exc:  # nothing has landed before
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        seen = landed.select(F.col("archive_file").alias("_landed")).distinct()
+        archive = archive.join(seen, F.col("archive_file").eqNullSafe(F.col("_landed")), "left_anti")
+    archive.repartition("archive_file").write.mode("append").partitionBy("archive_file").parquet(landing_dir)
 
 
 def ingest_archive_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
@@ -130,19 +113,9 @@ def ingest_archive_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     """Merge every archive file in ``landing_dir`` not yet processed, a few
     files per batch, then stop; progress lives in ``checkpoint_dir``."""
     ingest = ArchiveIngest(spark, state_dir)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARCHIVE_SCHEMA.fields)
-    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    query = (spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing_dir)
              .writeStream.foreachBatch(ingest.merge_batch).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return ingest
-
-
-def table_counts(tables: dict) -> DataFrame:
-    out = None
-    for name, df in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
-

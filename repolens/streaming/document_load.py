@@ -1,16 +1,20 @@
 """Create-only, resumable loading of documents into the search index.
 
-Documents to send are staged as files (one file per request); a file stream
-reads them with one file per micro-batch.  Each batch adds only documents
-whose index id is not present yet and writes them into its own batch folder,
-so a replayed batch overwrites its own output instead of adding twice.  The
-stream's checkpoint records which files were committed: a restart resumes
-after the last committed batch, and a further run with nothing new adds
-nothing.
+Documents whose index id is already present are left out once, before anything
+is sent.  The rest is staged as one folder per request, and a file stream sends
+many requests per micro-batch.  Each batch writes its own folder, so a replayed
+batch overwrites its output instead of adding twice.
+
+The loaded documents themselves are the progress: a load that names the same
+folder again, also from a new application, leaves out what earlier batches
+committed and continues with the rest.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 INDEX_COLUMNS = ["doc_id", "repository_id", "source"]
 
@@ -19,32 +23,32 @@ def loaded_documents(spark: SparkSession, loaded_dir: str) -> DataFrame:
     """Documents added by earlier batches (empty before the first batch)."""
     try:
         return spark.read.parquet(loaded_dir).select("doc_id", "repository_id")
-    except Exception as exc:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+    except AnalysisException as exc:  # the folder does not exist before the first batch
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], "doc_id string, repository_id bigint")
 
 
-def stream_create_only(spark: SparkSession, staged_dir: str, staged_schema: str, existing: DataFrame,
-                       loaded_dir: str, checkpoint_dir: str) -> None:
-    """Run the create-only load over every staged request file not yet
-    committed, then stop (``availableNow``)."""
+def stream_create_only(rows: DataFrame, existing: DataFrame, state_dir: str, requests_per_batch: int = 64) -> DataFrame:
+    """Send ``rows`` (position, repository_id, document, request) that are
+    neither in ``existing`` nor loaded before, and return the index: existing
+    documents unchanged, plus every loaded one."""
+    spark = rows.sparkSession
+    loaded, run = f"{state_dir}/loaded", f"run-{uuid.uuid4().hex}"
+    staged = f"{state_dir}/{run}/requests"
+    present = existing.select("doc_id").unionByName(loaded_documents(spark, loaded).select("doc_id"))
+    new = (rows.select(F.col("position").cast("string").alias("doc_id"), "repository_id", "document",
+                       F.col("request").cast("bigint"))
+           .join(present, "doc_id", "left_anti"))
+    new.repartition("request").write.partitionBy("request").parquet(staged)
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        present = existing.select("doc_id").unionByName(
-            loaded_documents(spark, loaded_dir).select("doc_id"))
-        new = (batch.select(F.col("position").cast("string").alias("doc_id"), "repository_id", "document")
-               .join(present, "doc_id", "left_anti"))
-        new.write.mode("overwrite").parquet(f"{loaded_dir}/batch={batch_id}")
-
-    query = (spark.readStream.schema(staged_schema).option("maxFilesPerTrigger", 1).parquet(staged_dir)
-             .writeStream.foreachBatch(send).option("checkpointLocation", checkpoint_dir)
+        batch.drop("request").write.mode("overwrite").parquet(f"{loaded}/run={run}/batch={batch_id}")
+
+    query = (spark.readStream.schema("doc_id string, repository_id bigint, document string, request bigint")
+             .option("maxFilesPerTrigger", requests_per_batch).parquet(staged)
+             .writeStream.foreachBatch(send).option("checkpointLocation", f"{state_dir}/{run}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def index_after_load(spark: SparkSession, existing: DataFrame, loaded_dir: str) -> DataFrame:
-    """The index: existing documents unchanged, plus every loaded one."""
     old = existing.select("doc_id", "repository_id", F.lit("existing").alias("source"))
-    new = loaded_documents(spark, loaded_dir).select("doc_id", "repository_id", F.lit("loaded").alias("source"))
-    return old.unionByName(new)
+    return old.unionByName(loaded_documents(spark, loaded).withColumn("source", F.lit("loaded")))
