@@ -49,19 +49,24 @@ def cap_commits(t: dict, top: DataFrame, k: int = 10000) -> DataFrame:
     """Rank each selected repository's rows (branch, push, commit; a push or
     branch without commits gives one row without a commit) by commit id
     descending, rows without a commit first, SQL ``rank``; keep commits ranked
-    below ``k``.  Returns the kept commits with their text columns."""
+    below ``k``.  Returns the kept commits with their text columns.
+
+    Only ids of the selected repositories are joined and ranked; texts are
+    fetched for the kept commits alone."""
     ensure_group_limit(top.sparkSession, k)
     selected = F.broadcast(top.select("repository_id"))  # at most n rows
-    branches = t["branches"].select(F.col("id").alias("branch_id"), "repository_id")
+    branches = (t["branches"].select(F.col("id").alias("branch_id"), "repository_id")
+                .join(selected, "repository_id", "left_semi"))
     pushes = t["pushes"].select(F.col("id").alias("push_id"), "branch_id")
-    commits = t["commits"].select(F.col("id").alias("commit_id"), "push_id", "message", "author_name",
-                                  "author_email")
-    rows = (selected.join(branches, "repository_id", "left")
-            .join(pushes, "branch_id", "left")
-            .join(commits, "push_id", "left"))
+    commits = t["commits"].select(F.col("id").alias("commit_id"), "push_id")
+    held = pushes.join(branches, "branch_id")
+    rows = (commits.join(held, "push_id")
+            .unionByName(held.join(commits.select("push_id").distinct(), "push_id", "left_anti"), True)
+            .unionByName(branches.join(pushes.select("branch_id").distinct(), "branch_id", "left_anti"), True))
     w = Window.partitionBy("repository_id").orderBy(F.desc_nulls_first("commit_id"))
     ranked = rows.withColumn("rank", F.rank().over(w)).where(F.col("rank") < k)
-    return ranked.where(F.col("commit_id").isNotNull()).select(
+    texts = t["commits"].select(F.col("id").alias("commit_id"), "message", "author_name", "author_email")
+    return ranked.where(F.col("commit_id").isNotNull()).join(texts, "commit_id").select(
         "repository_id", "branch_id", "push_id", "commit_id", F.col("rank").cast("int"), "message",
         "author_name", "author_email")
 
