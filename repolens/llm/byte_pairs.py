@@ -3,7 +3,8 @@
 For every prefix of a piece there is exactly one token that can end its
 encoding.  That token is the one whose predecessor (the last token of the
 shorter prefix) may stand before it.  The table of last tokens encodes the
-piece, grows with an append, and stays valid up to an edit.
+piece, grows with an append, and stays valid up to an edit.  Texts fill the
+tables of all their new pieces together.
 """
 
 from __future__ import annotations
@@ -11,20 +12,21 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import slices
+from repolens.llm.prefix_tables import PrefixTables, gathered
+from repolens.llm.texts import batches, slices
 
 #: The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_WHITE = "\t-\r \x85\xa0  -     　"
-#: Units whose splits don't depend on what stands around them.
-_UNIT = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+(?= [^{_WHITE}])|[{_WHITE}]")
+#: Texts of more characters are encoded in parts.
+LONG = 1 << 20
 
 
 class PrefixEncoder:
@@ -112,6 +114,14 @@ class PrefixEncoder:
             at -= len(last[at - 1])
         return out[::-1]
 
+    def tables(self) -> PrefixTables:
+        """The same encoder for many pieces at once."""
+        ranks, tokens = self.ranks, [self.tokens[rank] for rank in range(len(self.ranks))]
+        halves = np.array([[ranks[half] for half in self._halves(token)] if len(token) > 1 else [-1, -1] for token in tokens])
+        splits = ((token[:k], token[k:], rank) for rank, token in enumerate(tokens) for k in range(1, len(token)))
+        merges = {(ranks[a], ranks[b]): rank for a, b, rank in splits if a in ranks and b in ranks}
+        return PrefixTables(tokens, halves, merges)
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -124,46 +134,53 @@ def load(path: str) -> PrefixEncoder:
 
 
 class TextEncoder:
-    """Encodes whole texts; what units become is remembered, up to a bound."""
+    """Encodes whole texts; equal pieces of a group of texts are encoded once."""
 
-    def __init__(self, path: str, memory: int = 200_000):
+    def __init__(self, path: str, longest: int = 256):
         import regex
 
-        self.encoder, self.split, self.memory = load(path), regex.compile(PATTERN), memory
-        self.units: dict[str, tuple[int, bytes, bytes]] = {}
-        self.pieces: dict[str, tuple[int, bytes, bytes]] = {}
-
-    def piece(self, piece: str) -> tuple[int, bytes, bytes]:
-        found = self.pieces.get(piece)
-        if found is None:
-            ids = self.encoder.encode(piece.encode("utf-8", "replace"))
-            found = len(ids), b"".join([b" %d" % i for i in ids]), self.encoder.decode(ids)
-            if len(self.pieces) < self.memory:
-                self.pieces[piece] = found
-        return found
-
-    def unit(self, unit: str) -> tuple[int, bytes, bytes]:
-        """Number of tokens, their decimal ids each after a space, and the
-        decoded bytes."""
-        found = self.units.get(unit)
-        if found is None:
-            parts = [self.piece(piece) for piece in self.split.findall(unit)]
-            found = parts[0] if len(parts) == 1 else (
-                sum([p[0] for p in parts]), b"".join([p[1] for p in parts]), b"".join([p[2] for p in parts]))
-            if len(self.units) < self.memory:
-                self.units[unit] = found
-        return found
-
-    def digest(self, text: str) -> tuple[int, str, str]:
-        total, ids, decoded, skip = 0, hashlib.sha256(), hashlib.sha256(), 1
-        for part in slices(text):
-            parts = list(map(self.unit, _UNIT.findall(part)))
-            total += sum(p[0] for p in parts)
-            data = b"".join([p[1] for p in parts])
-            ids.update(data[skip:])
-            skip = 0 if data or not skip else 1
-            decoded.update(b"".join([p[2] for p in parts]))
-        return total, ids.hexdigest(), decoded.hexdigest()
+        self.encoder, self.split, self.longest = load(path), regex.compile(PATTERN), longest
+        self.tables = self.encoder.tables()
+        self.tokens = [self.encoder.tokens[rank] for rank in range(len(self.encoder.tokens))]
+        self.decimals = [b"%d" % rank for rank in range(len(self.tokens))]
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text."""
+        pieces, ends = [], []
+        for text in texts:
+            pieces += self.split.findall(text)
+            ends.append(len(pieces))
+        index = {piece: k for k, piece in enumerate(dict.fromkeys(pieces))}
+        data = [piece.encode("utf-8", "replace") for piece in index]
+        tokens, starts, counts = self.tables.encode_all([piece if len(piece) <= self.longest else b"" for piece in data])
+        more: list[int] = []
+        for k in [k for k, piece in enumerate(data) if len(piece) > self.longest]:
+            own = self.encoder.encode(data[k])
+            starts[k], counts[k] = len(tokens) + len(more), len(own)
+            more += own
+        tokens = np.concatenate([tokens, np.array(more, np.int64)])
+        which = np.fromiter(map(index.__getitem__, pieces), np.int64, len(pieces))
+        bounds = np.concatenate([[0], np.cumsum(counts[which])])[[0, *ends]].tolist()
+        flat = gathered(tokens, starts[which], counts[which]).tolist()
+        return [flat[low:high] for low, high in zip(bounds, bounds[1:], strict=False)]
+
+    def digests(self, texts: Iterable[str | None]) -> Iterator[tuple[int, str, str]]:
+        """Token count and digests of the decimal ids and of the decoded bytes
+        of each text (null: empty).  Very long texts go in parts."""
+        for group in batches(texts):
+            short = iter(self.ids([text for text in group if len(text) <= LONG]))
+            for text in group:
+                yield self._digest([next(short)] if len(text) <= LONG else (self.ids([part])[0] for part in slices(text)))
+
+    def _digest(self, parts: Iterable[list[int]]) -> tuple[int, str, str]:
+        total, digest, decoded = 0, hashlib.sha256(), hashlib.sha256()
+        for ids in parts:
+            if total and ids:
+                digest.update(b" ")
+            total += len(ids)
+            digest.update(b" ".join(map(self.decimals.__getitem__, ids)))
+            decoded.update(b"".join(map(self.tokens.__getitem__, ids)))
+        return total, digest.hexdigest(), decoded.hexdigest()
 
 
 @lru_cache(maxsize=2)
@@ -177,11 +194,9 @@ def encoded(text: Column, ranks: str) -> Column:
     @F.pandas_udf("ids array<int>, decoded binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
         known = _text_encoder(ranks)
-        rows = []
-        for value in texts:
-            found = list(map(known.unit, _UNIT.findall(value or "")))
-            rows.append(([int(i) for u in found for i in u[1].split()], b"".join([u[2] for u in found])))
-        return pd.DataFrame(rows, columns=["ids", "decoded"])
+        rows = [ids for group in batches(texts) for ids in known.ids(group)]
+        decoded = [b"".join(map(known.tokens.__getitem__, ids)) for ids in rows]
+        return pd.DataFrame({"ids": rows, "decoded": decoded})
 
     return encode(text)
 
@@ -197,7 +212,7 @@ def encode_documents(spark, data_dir: str, ranks: str | None = None) -> DataFram
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pd.Series) -> pd.DataFrame:
         known = _text_encoder(path)
-        return pd.DataFrame([known.digest(text or "") for text in texts],
+        return pd.DataFrame(list(known.digests(texts)),
                             columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -93,10 +93,12 @@ def test_byte_pairs_match_tiktoken():
     theirs = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks=ours.encoder.ranks, special_tokens={})
     rng = random.Random(2)
     odd = ["".join(rng.choices("ab  \n\t'sé12!\x1c　🙂the ing", k=rng.randint(0, 40))) for _ in range(2000)]
-    for text in [*odd, *(t or "" for t in invented()), "a" * 2000]:
-        ids = theirs.encode_ordinary(text)
-        digests = [hashlib.sha256(x).hexdigest() for x in (" ".join(map(str, ids)).encode(), text.encode())]
-        assert ours.digest(text) == (len(ids), *digests)
+    texts = [*odd, *invented(), "a" * 2000, " ".join(odd) * 30, "", "b" * 300 + " " + "c" * 300]
+    assert max(len(t or "") for t in texts) > byte_pairs.LONG
+    for text, found in zip(texts, ours.digests(texts), strict=True):
+        ids = theirs.encode_ordinary(text or "")
+        digests = [hashlib.sha256(x).hexdigest() for x in (" ".join(map(str, ids)).encode(), (text or "").encode())]
+        assert found == (len(ids), *digests)
 
 
 def test_prefix_table_survives_appends():
