@@ -7,12 +7,13 @@ first, and each goes to the open sequence with the least sufficient space.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import zlib
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,56 +21,90 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import slices
+from repolens.llm.prefix_tables import PrefixTables, gathered
+from repolens.llm.texts import batches, slices
 from repolens.storage import save
 
 #: White space of the Unicode standard, which the tokenizer drops.
 _CHUNK = re.compile("[^\t-\r \x85\xa0  -     　]+")
 
 
-#: A Latin word with punctuation behind it: the tokenizer folds its case and
-#: splits it before the punctuation.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_MARK = r"[!-&(-/:-@\[-`{-~]{0,64}"
+#: A Latin word with punctuation around it: the tokenizer folds its case and
+#: encodes the three parts separately.
+_PLAIN = re.compile(f"({_MARK})([A-Za-zÀ-ÖØ-öø-ÿ]{{1,100}})({_MARK})")
+#: Texts of more characters are encoded in parts.
+LONG = 1 << 20
+
+
+def word_tables(path: str) -> PrefixTables:
+    """Tables of a tokenizer file whose merges end words with ``</w>``: a byte
+    that ends a word is another symbol (256 higher) than the byte elsewhere."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    ids = model["vocab"]
+    # The file writes printable bytes as they are, and the others from U+0100 on.
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    letters = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in shown)}
+    merged = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    tokens: list[tuple[int, ...]] = [()] * (512 + len(merged))
+    for byte, letter in letters.items():
+        tokens[ids[letter]], tokens[ids[letter + "</w>"]] = (byte,), (byte + 256,)
+    halves, merges = np.full((len(tokens), 2), -1), {}
+    for a, b in merged:
+        left, right, whole = ids[a], ids[b], ids[a + b]
+        tokens[whole] = tokens[left] + tokens[right]
+        halves[whole] = left, right
+        merges[left, right] = whole
+    return PrefixTables(tokens, halves, merges)
 
 
 class ChunkEncoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
-    The tokenizer never joins across white space, so a run of other characters
-    is encoded once and remembered, up to a bound; frequent runs come early."""
+    The tokenizer never joins across white space, so equal runs of other
+    characters are encoded once for a group of texts: Latin words and
+    punctuation by tables, the rest by the tokenizer itself."""
 
-    def __init__(self, path: str, memory: int = 250_000):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.memory = Tokenizer.from_file(path), memory
+        self.tokenizer, self.tables = Tokenizer.from_file(path), word_tables(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encoded(self, chunks: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return {c: array("I", e.ids).tobytes() for c, e in zip(chunks, found, strict=True)}
-
-    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
-        split = {c: m.groups() if (m := _PLAIN.fullmatch(c)) else (c, "") for c in chunks}
-        split = {c: (word.lower() if tail or c == word and _PLAIN.fullmatch(c) else word, tail)
-                 for c, (word, tail) in split.items()}
-        fresh = self._encoded([p for p in {p for pair in split.values() for p in pair} if p not in self.known])
-        part = lambda p: fresh[p] if p in fresh else self.known[p]
-        fresh |= {c: part(word) + part(tail) for c, (word, tail) in split.items()}
-        if len(self.known) < self.memory:
-            self.known |= fresh
-        return fresh
-
-    def encode(self, text: str) -> bytes:
-        out = []
-        for part in slices(text):
-            chunks = _CHUNK.findall(part)
-            if missing := set(chunks).difference(self.known):
-                fresh = self._learn(missing)
-                out += [fresh[c] if c in fresh else self.known[c] for c in chunks]
-            else:
-                out += map(self.known.__getitem__, chunks)
-        return b"".join(out)
+
+    def _group(self, texts: list[str]) -> list[bytes]:
+        chunks, ends = [], []
+        for text in texts:
+            chunks += _CHUNK.findall(text)
+            ends.append(len(chunks))
+        index = {chunk: k for k, chunk in enumerate(dict.fromkeys(chunks))}
+        pieces: dict[str, int] = {"": 0}
+        parts, others = [], []
+        for chunk in index:
+            plain = _PLAIN.fullmatch(chunk)
+            if plain is None:
+                others.append(chunk)
+            for part in plain.groups() if plain else ("", "", ""):
+                parts.append(pieces.setdefault(part.lower(), len(pieces)))
+        tokens, starts, counts = self.tables.encode_all([piece.encode() for piece in pieces], last_symbol=256)
+        own = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, own), np.int64, len(own))
+        table = np.array(parts, np.int64).reshape(-1, 3)
+        table[[index[chunk] for chunk in others], 0] = len(pieces) + np.arange(len(others))
+        starts = np.concatenate([starts, len(tokens) + np.cumsum(sizes) - sizes])
+        counts = np.concatenate([counts, sizes])
+        tokens = np.concatenate([tokens, np.fromiter(chain.from_iterable(own), np.int64, sizes.sum())]).astype("<u4")
+        order = table[np.fromiter(map(index.__getitem__, chunks), np.int64, len(chunks))]
+        bounds = np.concatenate([[0], np.cumsum(counts[order].sum(axis=1))])[[0, *ends]].tolist()
+        flat = gathered(tokens, starts[order.ravel()], counts[order.ravel()])
+        return [flat[low:high].tobytes() for low, high in zip(bounds, bounds[1:], strict=False)]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text (null: none)."""
+        for group in batches(texts):
+            short = iter(self._group([text for text in group if len(text) <= LONG]))
+            for text in group:
+                yield next(short) if len(text) <= LONG else b"".join([self._group([part])[0] for part in slices(text)])
 
 
 @lru_cache(maxsize=1)
@@ -87,8 +122,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int =
         encode, last = chunk_encoder(tokenizer).encode, np.array([end], "<u4").tobytes()
         for part in parts:
             out = []
-            for doc, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                data = encode(text.as_py() or "") + last
+            texts = (text.as_py() for text in part.column(1))
+            for doc, data in zip(part.column(0).to_pylist(), encode(texts), strict=True):
+                data += last
                 for k in range(0, len(data), 4 * length):
                     piece = data[k:k + 4 * length]
                     out.append((doc, k // (4 * length), k // 4, len(piece) // 4, zlib.crc32(piece))
