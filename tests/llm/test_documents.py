@@ -115,6 +115,22 @@ def test_license_notices(spark):
     assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_license_headers_and_full_texts(spark):
+    known = licenses.known_templates()
+    longest = {name: max((text for k, text in known if k == name), key=len) for name, _ in known}
+    header = next(text for name, text in known if name == "GPL-2.0" and text.startswith("This program"))
+    before = "some words of prose " * 50
+    rows = [(k, f"{before}{text} {before}") for k, text in enumerate(longest.values())]
+    rows += [(100, f"{before}{header}"), (101, longest["BSD-2-Clause"] + longest["BSD-3-Clause"]),
+             (102, longest["BSD-3-Clause"] + longest["BSD-2-Clause"]), (103, longest["MIT"][:400])]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {k: {r.license for r in found if r.doc_id == k} for k, _ in rows}
+    assert {name: got[k] for k, name in enumerate(longest)} == {name: {name} for name in longest}
+    assert all(200 <= r.place < 230 for r in found if r.doc_id < 100)
+    assert (got[100], got[103]) == ({"GPL-2.0"}, set())
+    assert got[101] == got[102] == {"BSD-2-Clause", "BSD-3-Clause"}
+
+
 def test_classifiers_on_unseen_documents(spark, data_root):
     data = str(data_root / "sf0.01")
     labels = spark.read.parquet(f"{data}/labels.parquet")
