@@ -1,18 +1,20 @@
 """Toxicity by nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that separate toxic from other
-documents in a labelled sample.  The nearest examples by exact cosine are found
-in an inverted index whose postings are cut into blocks with a maximum weight
-each: blocks whose bound cannot reach the k-th best similarity are skipped.
-Votes weighted by similarity give a score, which a logistic curve fitted on
-examples outside the index calibrates.
+Texts become TF-IDF vectors over all words of a labelled sample, in which words
+that mark toxic examples weigh more.  The nearest examples by exact cosine are
+found in posting lists.  Those of common words are long and add little, so at
+first only their largest weights in each block of examples count; examples that
+could still be among the nearest by this bound are then compared in full.  Votes
+weighted by similarity give a score, which a logistic curve fitted on examples
+outside the index calibrates.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,72 +28,111 @@ _WORD = re.compile(r"[^\W_]+")
 BLOCK = 64
 
 
-def term_counts(text: str, terms: dict[str, int]) -> tuple[tuple[int, int], ...]:
-    """(term, count) of the known terms in a text, by term."""
+def word_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the distinct words of a text, in order, and their counts."""
     found: Counter = Counter()
     for part in slices(text):
-        found.update(filter(terms.__contains__, _WORD.findall(part.lower())))
-    return tuple(sorted((terms[w], n) for w, n in found.items()))
+        found.update(_WORD.findall(part.lower()))
+    keys = pd.util.hash_array(np.array(list(found), object), categorize=False).view(np.int64)
+    order = np.argsort(keys)
+    return keys[order], np.fromiter(found.values(), np.int32, len(found))[order]
 
 
-def _distinct_words(column: pd.Series) -> pd.Series:
-    return column.map(lambda text: list({w for part in slices(text) for w in _WORD.findall(part.lower())}))
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors; equal vectors are one entry that
-    carries how many examples and toxic examples it stands for."""
+    """Labelled examples as unit vectors; equal texts are one entry that carries
+    how many examples and toxic examples it stands for.
 
-    terms: dict[str, int]
-    idf: np.ndarray
-    rows: np.ndarray
+    ``words`` holds the fingerprints of all words in order and ``worth`` their
+    weights; ``vectors`` has the (words, counts) of each entry."""
+
+    words: np.ndarray
+    worth: np.ndarray
+    vectors: list[tuple[np.ndarray, np.ndarray]]
     total: np.ndarray
     toxic: np.ndarray
     example: np.ndarray
     neighbours: int = 15
     prior: float = 0.1
     curve: tuple[float, float] = (1.0, 0.0)
-    heads: np.ndarray = field(default=None)
 
     def __post_init__(self) -> None:
-        blocks = -(-max(len(self.rows), 1) // BLOCK)
-        padded = np.zeros((blocks * BLOCK, len(self.idf)), np.float32)
-        padded[:len(self.rows)] = self.rows
-        self.rows = padded
-        self.heads = padded.reshape(blocks, BLOCK, -1).max(axis=1)
-        self.total = np.pad(self.total, (0, len(padded) - len(self.total)))
-        self.toxic = np.pad(self.toxic, (0, len(padded) - len(self.toxic)))
-        self.example = np.pad(self.example, (0, len(padded) - len(self.example)), constant_values=-1)
-
-    def vector(self, counts: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and unit weights (1 + log count) x idf."""
-        terms = np.array([t for t, _ in counts], int)
-        weights = (1 + np.log([n for _, n in counts])) * self.idf[terms]
-        return terms, weights / max(np.linalg.norm(weights), 1e-12)
-
-    def nearest(self, counts: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
+        found = [(terms.astype(np.int32), weights.astype(np.float32)) for terms, weights in (self.vector(*v) for v in self.vectors)]
+        self.vectors = []
+        size = np.array([len(terms) for terms, _ in found], int)
+        self.row_start = np.append(0, np.cumsum(size))
+        self.terms = np.concatenate([np.zeros(0, np.int32), *[t for t, _ in found]])
+        self.weights = np.concatenate([np.zeros(0, np.float32), *[w for _, w in found]])
+        del found
+        order = np.argsort(self.terms, kind="stable")
+        self.entries = np.repeat(np.arange(len(size), dtype=np.int32), size)[order]
+        self.postings = self.weights[order]
+        self.start = np.append(0, np.cumsum(np.bincount(self.terms, minlength=len(self.words))))
+        common = np.flatnonzero(np.diff(self.start) > max(len(size) // 32, BLOCK))
+        self.common = np.full(len(self.words), -1, np.int32)
+        self.common[common] = np.arange(len(common))
+        self.heads = np.zeros((len(common), -(-len(size) // BLOCK)), np.float32)
+        for k, term in enumerate(common):
+            part = slice(self.start[term], self.start[term + 1])
+            np.maximum.at(self.heads[k], self.entries[part] // BLOCK, self.postings[part])
+
+    def vector(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Known words and weights (1 + log count) x worth, of a vector whose
+        length is 1 with its unknown words left out."""
+        if not len(self.words):
+            return np.zeros(0, int), np.zeros(0)
+        at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        known = self.words[at] == keys
+        weights = (1 + np.log(counts[known])) * self.worth[at[known]]
+        return at[known], weights / max(np.linalg.norm(weights), 1e-12)
+
+    def _sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        size = self.start[terms + 1] - self.start[terms]
+        at = _ranges(self.start[terms], size)
+        return np.bincount(self.entries[at], np.repeat(weights, size) * self.postings[at], len(self.total))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Entries and similarities of the nearest examples, best first; ties
         go to the entry whose first example has the smaller id."""
-        terms, weights = self.vector(counts)
-        bounds = self.heads[:, terms] @ weights
-        entries, found = np.zeros(0, int), np.zeros(0)
-        for block in np.lexsort((np.arange(len(bounds)), -bounds)):
-            if bounds[block] <= 0 or len(found) == self.neighbours and bounds[block] < found[-1] - 1e-6:
-                break
-            here = np.arange(block * BLOCK, (block + 1) * BLOCK)
-            sims = np.round(self.rows[here][:, terms] @ weights, 6)
-            entries, found = np.concatenate([entries, here[sims > 0]]), np.concatenate([found, sims[sims > 0]])
-            best = np.lexsort((self.example[entries], -found))[:self.neighbours]
-            entries, found = entries[best], found[best]
-        return entries, found
-
-    def vote(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
+        often = self.common[terms] >= 0
+        sims = self._sums(terms[~often], weights[~often])
+        entries = np.arange(len(sims))
+        if often.any():
+            query = np.zeros(len(self.words), np.float32)
+            query[terms] = weights
+
+            def exact(rows: np.ndarray) -> np.ndarray:
+                size = self.row_start[rows + 1] - self.row_start[rows]
+                at = _ranges(self.row_start[rows], size)
+                return np.bincount(np.repeat(np.arange(len(rows)), size), query[self.terms[at]] * self.weights[at], len(rows))
+
+            bound = sims + np.repeat(weights[often] @ self.heads[self.common[terms[often]]], BLOCK)[:len(sims)]
+            if len(sims) > self.neighbours:
+                first = np.argpartition(-bound, self.neighbours)[:self.neighbours]
+                entries = np.flatnonzero(bound >= exact(first).min() - 1e-5)
+            # For many entries the posting lists are the shorter way.
+            listed = (self.start[terms[often] + 1] - self.start[terms[often]]).sum()
+            if (self.row_start[entries + 1] - self.row_start[entries]).sum() < listed:
+                sims = exact(entries)
+            else:
+                sims = (sims + self._sums(terms[often], weights[often]))[entries]
+        sims = np.round(sims, 5)
+        best = np.lexsort((self.example[entries], -sims))[:self.neighbours]
+        best = best[sims[best] > 0]
+        return entries[best], sims[best]
+
+    def vote(self, keys: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Uncalibrated share of toxic votes, and the examples behind it.  A
-        text without any known term gets the share among such examples."""
-        if not counts:
+        text without any known word gets the share among texts without words."""
+        terms, weights = self.vector(keys, counts)
+        if not len(terms):
             return self.prior, []
-        entries, sims = self.nearest(counts)
+        entries, sims = self.nearest(terms, weights)
         weight = 1 / (1.02 - np.minimum(sims, 1))
         votes = np.minimum(self.total[entries], self.neighbours) * weight
         share = self.toxic[entries] / np.maximum(self.total[entries], 1)
@@ -115,60 +156,52 @@ def _fit_curve(shares: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return (float(w[0]), float(w[1])) if w[0] > 0 else (1.0, 0.0)
 
 
-def select_terms(sample: DataFrame, most: int, least_z: float = 6.0) -> pd.DataFrame:
-    """Up to ``most`` terms whose document frequency among toxic documents is
-    higher than chance by ``least_z`` standard deviations, with that frequency
-    in the sample."""
-    distinct = F.pandas_udf(_distinct_words, "array<string>")
-    words = sample.select("label", F.explode(distinct("text")).alias("term"))
-    n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not toxic or toxic == n:
-        return pd.DataFrame({"term": [], "docs": []})
-    share = toxic / n
-    counted = words.groupBy("term").agg(F.count("*").alias("docs"), F.sum("label").alias("toxic"))
-    z = (F.col("toxic") - F.col("docs") * share) / F.sqrt(F.col("docs") * share * (1 - share))
-    return (counted.where("docs >= 3").withColumn("z", z).where(F.col("z") >= least_z)
-            .orderBy(F.desc("z"), "term").limit(most).select("term", "docs").toPandas())
+def word_worth(docs: np.ndarray, toxic: np.ndarray, total: int, share: float) -> np.ndarray:
+    """IDF of words that occur in ``docs`` of ``total`` documents, ``toxic`` of
+    them toxic.  It grows with the square of the standard deviations by which
+    a word is more frequent in toxic documents than chance."""
+    z = (toxic - docs * share) / np.sqrt(np.maximum(docs * share * (1 - share), 1))
+    return (np.log((1 + total) / (1 + docs)) + 1) * (1 + (np.maximum(z, 0) / 3) ** 2)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 12_000,
-                 terms: int = 256, neighbours: int = 15) -> ExampleIndex:
-    """Index at most ``sample`` labelled documents over at most ``terms``
-    terms: together they bound what each task holds in memory."""
+                 neighbours: int = 15) -> ExampleIndex:
+    """Index at most ``sample`` labelled documents with all their words."""
     rows = save(labelled_sample(docs, labels, label, sample), "toxicity-sample")
-    chosen = select_terms(rows, terms)
-    known = {t: k for k, t in enumerate(chosen.term)}
-    total = max(rows.count(), 1)
-    idf = np.log((1 + total) / (1 + chosen.docs.to_numpy(float))) + 1
-
-    @F.pandas_udf("array<int>")
-    def counts(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: [x for pair in term_counts(text, known) for x in pair])
-
-    found = rows.select("doc_id", "label", counts("text").alias("counts")).toPandas().sort_values("doc_id")
-    vectors = [tuple(zip(c[::2].tolist(), c[1::2].tolist(), strict=True)) for c in map(np.asarray, found.counts)]
-    y, ids = found.label.to_numpy(float), found.doc_id.to_numpy()
+
+    @F.pandas_udf("keys array<long>, counts array<int>")
+    def counted(column: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([word_counts(text) for text in column], columns=["keys", "counts"])
+
+    found = rows.select("doc_id", "label", counted("text").alias("found")).select("doc_id", "label", "found.*").toArrow()
+    # Views of the collected columns: the words of all examples are held once.
+    vectors = [(keys.values.to_numpy(), counts.values.to_numpy()) for part in found.to_batches()
+               for keys, counts in zip(part["keys"], part["counts"], strict=True)]
+    ids, y = found["doc_id"].to_numpy(), found["label"].to_numpy().astype(float)
+    order = np.argsort(ids, kind="stable")
+    vectors, ids, y = [vectors[k] for k in order], ids[order], y[order]
     unseen = np.random.default_rng(5).random(len(y)) < 0.2
     entries: dict = {}
     for v, label_, doc, out in zip(vectors, y, ids, unseen, strict=True):
-        if v and not out:
-            entry = entries.setdefault(v, [0, 0, doc])
-            entry[0] += 1
-            entry[1] += label_
-    index = ExampleIndex(known, idf, np.zeros((0, len(known)), np.float32), *np.zeros((3, 0), int))
-    matrix = np.zeros((len(entries), len(known)), np.float32)
-    for k, v in enumerate(entries):
-        at, weights = index.vector(v)
-        matrix[k, at] = weights
-    # Similar vectors next to one another make the blocks' bounds tight.
-    order = np.lexsort(matrix.T) if len(matrix) and matrix.shape[1] else np.arange(len(matrix))
-    data = np.array(list(entries.values()), float).reshape(-1, 3)[order]
-    plain = y[[not v for v in vectors]] if len(y) else y
-    prior = float((plain.sum() + 0.1) / (len(plain) + 1))
-    index = ExampleIndex(known, idf, matrix[order], data[:, 0], data[:, 1], data[:, 2].astype(int), neighbours, prior)
+        if len(v[0]) and not out:
+            entry = entries.setdefault(blake2b(v[0].tobytes() + v[1].tobytes(), digest_size=16).digest(), [v, 0, 0, doc])
+            entry[1] += 1
+            entry[2] += label_
+    learned = [(v[0], label_) for v, label_, out in zip(vectors, y, unseen, strict=True) if not out]
+    words = np.unique(np.concatenate([np.zeros(0, np.int64), *[keys for keys, _ in learned]]))
+    count, toxic = np.zeros((2, len(words)))
+    for keys, label_ in learned:
+        place = np.searchsorted(words, keys)
+        count[place] += 1
+        toxic[place] += label_
+    share = float(np.mean([label_ for _, label_ in learned])) if learned else 0.0
+    worth = word_worth(count, toxic, len(learned), share)
+    plain = y[[not len(v[0]) for v in vectors]] if len(y) else y
+    data = list(entries.values())
+    index = ExampleIndex(words, worth, [e[0] for e in data], *[np.array([e[k] for e in data], kind) for k, kind in
+                         ((1, float), (2, float), (3, np.int64))], neighbours, float((plain.sum() + 0.1) / (len(plain) + 1)))
     if unseen.any():
-        index.curve = _fit_curve(np.array([index.vote(v)[0] for v, out in zip(vectors, unseen, strict=True) if out]),
-                                 y[unseen])
+        index.curve = _fit_curve(np.array([index.vote(*v)[0] for v, out in zip(vectors, unseen, strict=True) if out]), y[unseen])
     return index
 
 
@@ -176,20 +209,11 @@ def toxicity(index: ExampleIndex, text: Column) -> Column:
     """Struct of score (0 to 1) and evidence (ids of the nearest labelled
     examples).  Null texts score like empty ones."""
     shared = index
-    memo: dict = {}
 
     @F.pandas_udf("score double, evidence array<bigint>")
     def score(column: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in column:
-            counts = term_counts(text or "", shared.terms)
-            if counts not in memo:
-                if len(memo) > 50_000:
-                    memo.clear()
-                share, evidence = shared.vote(counts)
-                memo[counts] = (shared.calibrated(share), evidence)
-            out.append(memo[counts])
-        return pd.DataFrame(out, columns=["score", "evidence"])
+        votes = [shared.vote(*word_counts(text or "")) for text in column]
+        return pd.DataFrame([(shared.calibrated(share), evidence) for share, evidence in votes], columns=["score", "evidence"])
 
     return score(text)
 

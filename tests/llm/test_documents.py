@@ -142,6 +142,28 @@ def test_classifiers_on_unseen_documents(spark, data_root):
     assert rows.where("held_out").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("double"))).first()[0] > 0.97
 
 
+def test_toxicity_compares_all_words(spark):
+    """Copies of toxic examples are toxic, also where no single word tells; the
+    nearest examples equal those of a full comparison.  All texts are made up."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(3000)]
+    rows = [(k, " ".join(rng.choices(words[:40], k=30) + rng.sample(words, 30)), int(k % 3 == 0)) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    known = set(index.example.tolist())
+    dense = np.zeros((len(index.total), len(index.words)))
+    dense[np.repeat(np.arange(len(dense)), np.diff(index.row_start)), index.terms] = index.weights
+    scores = {0: [], 1: []}
+    for doc, text, label in rows:
+        terms, weights = index.vector(*toxicity.word_counts(text))
+        entries, sims = index.nearest(terms, weights)
+        assert np.allclose(sims, np.sort(dense[:, terms] @ weights)[::-1][:15], atol=2e-5)
+        if doc in known:
+            assert index.example[entries[0]] == doc
+            scores[label].append(index.vote(*toxicity.word_counts(text))[0])
+    assert min(scores[1]) > max(scores[0])
+
+
 def test_classifiers_without_examples_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
