@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 NUL = "\u0000"
 REPLACEMENT = "�"
 
+#: Texts may have any length, and NaN or Infinity are no JSON.
+JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowNonNumericNumbers": "false"}
+
 
 def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -96,8 +99,26 @@ def single_json_object(text) -> F.Column:
     A parser stops at the end of the first value and so misses what follows.
     Here the text is parsed as the only element of an array and as the only
     field of an object: no trailing text is valid in both."""
-    options = {"maxStringLen": str(2**31 - 1)}
-    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
-    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", options)
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", JSON_OPTIONS)
     one = F.when((F.size(element) == 1) & (F.size(field) == 1), F.get(element, F.lit(0)))
     return F.when(F.ltrim(text).startswith("{"), one)
+
+
+def utc_text(ts) -> Column:
+    """A timestamp as UTC text without zone, such as 2023-08-03T10:22:11, then
+    any fraction without trailing zeros."""
+    seconds = F.unix_micros(as_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.replace(utc.cast("string"), F.lit(" "), F.lit("T"))
+
+
+def json_row(schema) -> Column:
+    """A row of ``schema`` as a JSON object: nulls kept, times as UTC text, and
+    ``reactions``, which tables hold as JSON text, as an object."""
+    def value(field):
+        if field.name == "reactions":
+            return F.try_parse_json(field.name)
+        return utc_text(field.name) if field.dataType.typeName() == "timestamp" else F.col(field.name)
+
+    return F.to_json(F.struct(*[value(f).alias(f.name) for f in schema]), {"ignoreNullFields": "false"})

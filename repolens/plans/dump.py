@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.chunks import size_bounded_chunks as chunk_lines
 from ..sources import dump as D
-from ..streaming.document_load import stream_create_only
+from ..streaming.document_load import load_create_only
 from .workspace import workspace
 
 CHUNK_LIMIT = 70254592  # 67 MiB
@@ -63,9 +63,10 @@ def size_bounded_chunks(spark: SparkSession, data_dir: str, limit: int = CHUNK_L
     return chunk_table(spark, data_dir, limit).select("position", "bytes", "chunk")
 
 
-def resumable_document_load(spark: SparkSession, data_dir: str, offset: int = 0, batch_lines: int = 16,
+def resumable_document_load(spark: SparkSession, data_dir: str, offset: int = 0, batch_lines: int = 1024,
                             state_dir: str | None = None) -> DataFrame:
-    """Stream the valid dump lines from ``offset`` into the index, create-only.
+    """Load the valid dump lines from ``offset`` into the index, create-only, in
+    position order, ``batch_lines`` at a time; progress is saved after each batch.
 
     ``state_dir``, a shared folder, keeps what has been loaded: a later
     application that names it again continues where the last one stopped."""
@@ -74,7 +75,7 @@ def resumable_document_load(spark: SparkSession, data_dir: str, offset: int = 0,
     rows = (repaired_table(spark, data_dir).where(F.col("ok") & (F.col("position") >= offset))
             .select("position", "repository_id", "document",
                     F.floor(F.col("position") / F.lit(batch_lines)).alias("request")))
-    return stream_create_only(rows, existing, state_dir or ws.path(f"dump/resumable_{offset}"))
+    return load_create_only(rows, existing, state_dir or ws.path(f"dump/resumable_{offset}"))
 
 
 def index_document_dump(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = CHUNK_LIMIT,
@@ -89,4 +90,4 @@ def index_document_dump(spark: SparkSession, data_dir: str, offset: int = 0, lim
     chunks = chunk_table(spark, data_dir, limit).select("position", F.col("chunk").alias("request"))
     rows = (repaired.where(F.col("ok") & (F.col("position") >= offset)).join(chunks, "position")
             .select("position", "repository_id", "document", "request"))
-    return stream_create_only(rows, existing, state_dir or ws.path(f"dump/index_{offset}_{limit}"))
+    return load_create_only(rows, existing, state_dir or ws.path(f"dump/index_{offset}_{limit}"))

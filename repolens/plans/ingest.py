@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import json_row
 from ..operators import audit, extract
 from ..operators.merge import merge_rows
 from ..schemas import TABLE_NAMES
@@ -142,6 +143,16 @@ def load_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(loaded_tables(spark, data_dir))
 
 
+def merge_new_files(spark: SparkSession, data_dir: str, files_per_batch: int, state_dir: str | None) -> dict:
+    """The fourteen tables after merging all archive files that are new since
+    the last call with the same ``state_dir``."""
+    ws = workspace(spark, data_dir)
+    state = state_dir.rstrip("/") if state_dir else ws.path("ingest")
+    land_new_files(ws.input("archive_events"), f"{state}/landing")
+    return ingest_archive_stream(spark, f"{state}/landing", f"{state}/tables", f"{state}/checkpoint",
+                                 files_per_batch).tables()
+
+
 def ingest_new_archive_files(spark: SparkSession, data_dir: str, files_per_batch: int = 256,
                              state_dir: str | None = None) -> DataFrame:
     """Incremental load: new archive files land as one folder each and a file
@@ -151,9 +162,19 @@ def ingest_new_archive_files(spark: SparkSession, data_dir: str, files_per_batch
     ``state_dir``, a shared folder, keeps tables and progress: a later
     application that names it again takes only files that are new since.
     Without it they last as long as the application."""
-    ws = workspace(spark, data_dir)
-    state = state_dir.rstrip("/") if state_dir else ws.path("ingest")
-    land_new_files(ws.input("archive_events"), f"{state}/landing")
-    ingest = ingest_archive_stream(spark, f"{state}/landing", f"{state}/tables", f"{state}/checkpoint",
-                                   files_per_batch)
-    return table_counts(ingest.tables())
+    return table_counts(merge_new_files(spark, data_dir, files_per_batch, state_dir))
+
+
+def merged_table_contents(spark: SparkSession, data_dir: str, files_per_batch: int = 256,
+                          state_dir: str | None = None) -> DataFrame:
+    """Every row of the incrementally merged tables as (table_name, id, content),
+    for comparing loads and for handing tables to systems that read JSON.
+
+    ``state_dir`` keeps the tables as in :func:`ingest_new_archive_files`."""
+    return table_contents(merge_new_files(spark, data_dir, files_per_batch, state_dir))
+
+
+def table_contents(tables: dict) -> DataFrame:
+    parts = [df.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("id"), json_row(df.schema).alias("content"))
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -8,7 +8,7 @@ distinct line gets ``seq``, its 1-based position in that order.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import natural_sort_key, single_json_object
+from ..functions.columns import JSON_OPTIONS, natural_sort_key, single_json_object
 from ..operators.numbering import number_rows
 from ..schemas import PAYLOAD_SCHEMA
 
@@ -59,7 +59,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     Adds ``p`` (the parsed payload), ``ok`` and ``reason``: ``bad_json`` when the
     payload is not one JSON object, ``missing_field`` when a required value is
     absent or NULL.  The payload text is kept only for lines that fail."""
-    parsed = lines.withColumn("p", F.from_json("payload", PAYLOAD_SCHEMA))
+    parsed = lines.withColumn("p", F.from_json("payload", PAYLOAD_SCHEMA, JSON_OPTIONS))
     bad_json = F.col("p").isNull() | single_json_object(F.col("payload")).isNull()
     envelope_ok = (F.col("type").isNotNull() & F.col("actor_id").isNotNull()
                    & F.col("actor_login").isNotNull() & F.col("repo_id").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import single_json_object
+from ..functions.columns import JSON_OPTIONS, single_json_object
 from ..schemas import DOCUMENT_DDL
 
 # Well-formed UTF-8 sequences over upper-case hex byte pairs.
@@ -56,16 +56,19 @@ def _size(c) -> F.Column:
 
 
 def _total(arr, inner) -> F.Column:
-    """Sum over ``arr``'s elements of ``inner(element)``; NULL when ``arr`` is NULL."""
-    return F.when(arr.isNotNull(), F.aggregate(arr, F.lit(0).cast("bigint"),
-                                               lambda acc, x: acc + F.coalesce(inner(x), F.lit(0).cast("bigint"))))
+    """Sum over ``arr``'s elements of ``inner(element)``: 0 for an empty array,
+    NULL when ``arr`` or every element's value is NULL."""
+    zero = F.lit(0).cast("bigint")
+    total = F.aggregate(arr, F.lit(None).cast("bigint"),
+                        lambda acc, x: F.coalesce(acc + F.coalesce(inner(x), zero), inner(x)))
+    return F.when(F.size(arr) == 0, zero).otherwise(total)
 
 
 def document_shapes(repaired: DataFrame) -> DataFrame:
     """Read repaired documents under the document schema and count the elements
     of each nested collection (NULL for a missing collection)."""
     schema = T._parse_datatype_string(DUMP_DOCUMENT_DDL)
-    docs = repaired.where("ok").select("position", F.from_json("document", schema).alias("d"))
+    docs = repaired.where("ok").select("position", F.from_json("document", schema, JSON_OPTIONS).alias("d"))
     b, r, i, p = (F.col(f"d.{c}") for c in ("branches", "releases", "issues", "pull_requests"))
     return docs.select(
         "position", F.col("d.id").alias("repository_id"), F.col("d.name").alias("name"),

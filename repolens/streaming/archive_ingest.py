@@ -13,9 +13,12 @@ batch is parsed once, and adds its own part to every table:
 The arrival key is (file name with digit runs as numbers, file name, line
 number), so the tables do not depend on the order in which the stream picks up
 files.  No batch rewrites earlier parts: writes grow with the new files alone.
-A replayed batch overwrites its own parts, so nothing is added twice.
+A batch counts once its record is written, after its parts; a replayed batch
+that is on record is left out, so nothing is added twice.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -23,8 +26,10 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.columns import natural_sort_key
 from ..operators import extract
 from ..operators.numbering import number_rows
-from ..schemas import ARCHIVE_SCHEMA, TABLE_NAMES
-from ..sources.archive import parse_events
+from ..plans.workspace import build_concurrently
+from ..schemas import ARCHIVE_SCHEMA, TABLE_DDL, TABLE_NAMES
+from ..sources.archive import BLOCK_LINES, parse_events
+from .progress import record, recorded
 
 # Appended tables: candidate rows, order within an archive file, columns after the id.
 APPENDED = {
@@ -33,6 +38,9 @@ APPENDED = {
     "watch_events": (extract.watch_rows, ["seq.n"], ["actor_id", "repository_id"]),
 }
 
+#: What every batch writes.
+PART_NAMES = [*TABLE_NAMES, "quarantine"]
+
 
 def _arrival_key() -> F.Column:
     return F.struct(natural_sort_key(F.col("archive_file")).alias("k"), F.col("archive_file").alias("f"),
@@ -51,48 +59,83 @@ def _reduce(rows: DataFrame, first, last) -> DataFrame:
 
 
 class ArchiveIngest:
-    """The fourteen tables under ``state_dir``, one part per batch."""
-
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-
-    def _put(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        path = f"{self.state_dir}/{name}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(path)
+    """The fourteen tables under ``state_dir``, as parts that batches add.
+
+    A batch's parts count only from the moment its record is written, after all
+    of them.  Readers follow the records, so they see a batch in every table or
+    in none; parts of an attempt that stopped halfway are never read."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, most_parts: int = 64):
+        self.spark, self.state_dir, self.most_parts = spark, state_dir.rstrip("/"), most_parts
+
+    def complete(self) -> dict[str, int]:
+        """Folder and last batch of all parts that together hold the tables: the
+        latest compacted part and one for each batch after it."""
+        records = recorded(self.spark, f"{self.state_dir}/complete")
+        whole = max([(r.number, r.part) for r in records if r.joined], default=(-1, None))
+        # A batch that was recorded, but not checkpointed, may have a second record.
+        single = {r.number: r.part for r in records if not r.joined and r.number > whole[0]}
+        return ({whole[1]: whole[0]} if whole[1] else {}) | {part: batch for batch, part in single.items()}
+
+    def _put(self, name: str, part: str, rows: DataFrame) -> DataFrame:
+        path = f"{self.state_dir}/{name}/{part}"
+        rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in self.complete().values():
+            return
+        part = f"batch-{batch_id}-{uuid.uuid4().hex}"
         lines = batch.dropDuplicates(["archive_file", "line_no"]).withColumn("seq", _arrival_key())
-        staged = self._put("events", batch_id, parse_events(lines))
-        self._put("quarantine", batch_id, staged.where(~F.col("ok")).select(
-            "archive_file", "line_no", "event_id", "type", "reason", "payload"))
+        staged = self._put("events", part, parse_events(lines))
         valid = staged.where("ok")
 
-        def part(name: str) -> DataFrame:
+        def candidates(name: str) -> DataFrame:
+            if name == "quarantine":
+                return staged.where(~F.col("ok")).select("archive_file", "line_no", "event_id", "type", "reason", "payload")
             if name in APPENDED:
                 return APPENDED[name][0](valid)
             extractor, first, last = extract.TABLE_RULES[name]
             keyed = extractor(valid).withColumns({"_first_key": F.col("seq"), "_last_key": F.col("seq")})
             return _reduce(keyed, first, last)
 
-        for name in TABLE_NAMES:
-            self._put(name, batch_id, part(name))
-
-    def table(self, name: str) -> DataFrame:
-        """The table ``name`` over all batches so far."""
-        parts = self.spark.read.parquet(f"{self.state_dir}/{name}").drop("batch")
-        if name in APPENDED:
-            _, order, columns = APPENDED[name]
-            file = F.col("_file")
-            numbered = number_rows(parts.withColumn("_file", F.col("seq.f")), ["_file"], [F.col(c) for c in order],
-                                   "id", block_order=[natural_sort_key(file), file])
-            return numbered.select("id", *columns)
+        build_concurrently([lambda name=name: self._put(name, part, candidates(name)) for name in PART_NAMES])
+        record(self.spark, f"{self.state_dir}/complete", batch_id, part)
+
+    def _parts(self, name: str, parts: dict[str, int]) -> DataFrame:
+        rows = self.spark.read.parquet(*[f"{self.state_dir}/{name}/{part}" for part in parts])
+        if name in APPENDED or name == "quarantine":
+            return rows
         _, first, last = extract.TABLE_RULES[name]
-        return _reduce(parts, first, last).drop("_first_key", "_last_key")
+        return _reduce(rows, first, last)
+
+    def compact(self) -> None:
+        """Join the parts of every table into one, once there are many, so that
+        reading stays cheap however many batches arrive."""
+        parts = self.complete()
+        if len(parts) <= self.most_parts:
+            return
+        part = f"joined-{uuid.uuid4().hex}"
+        build_concurrently([lambda name=name: self._put(name, part, self._parts(name, parts)) for name in PART_NAMES])
+        record(self.spark, f"{self.state_dir}/complete", max(parts.values()), part, joined=True)
+
+    def _table(self, name: str, parts: dict[str, int]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], TABLE_DDL[name])
+        rows = self._parts(name, parts)
+        if name not in APPENDED:
+            return rows.drop("_first_key", "_last_key")
+        _, order, columns = APPENDED[name]
+        file, block = F.col("_file"), F.col("_block")
+        blocked = rows.withColumns({"_file": F.col("seq.f"), "_block": F.floor(F.col("seq.n") / F.lit(BLOCK_LINES))})
+        numbered = number_rows(blocked, ["_file", "_block"], [F.col(c) for c in order], "id",
+                               block_order=[natural_sort_key(file), file, block])
+        return numbered.select("id", *columns)
 
     def tables(self) -> dict:
-        return {name: self.table(name) for name in TABLE_NAMES}
+        """All tables over the batches that are complete now."""
+        parts = self.complete()
+        return {name: self._table(name, parts) for name in TABLE_NAMES}
 
 
 def land_new_files(archive: DataFrame, landing_dir: str) -> None:
@@ -118,4 +161,5 @@ def ingest_archive_stream(spark: SparkSession, landing_dir: str, state_dir: str,
              .writeStream.foreachBatch(ingest.merge_batch).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    ingest.compact()
     return ingest

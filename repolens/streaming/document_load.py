@@ -1,54 +1,49 @@
 """Create-only, resumable loading of documents into the search index.
 
 Documents whose index id is already present are left out once, before anything
-is sent.  The rest is staged as one folder per request, and a file stream sends
-many requests per micro-batch.  Each batch writes its own folder, so a replayed
-batch overwrites its output instead of adding twice.
-
-The loaded documents themselves are the progress: a load that names the same
-folder again, also from a new application, leaves out what earlier batches
-committed and continues with the rest.
+is sent.  The rest goes in requests, in position order, and progress is saved
+after each: wherever a load stops, the index holds exactly the requests up to
+some point.  The next load with the same folder, also from a new application,
+continues after it.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-INDEX_COLUMNS = ["doc_id", "repository_id", "source"]
+from .progress import record, recorded
 
 
-def loaded_documents(spark: SparkSession, loaded_dir: str) -> DataFrame:
-    """Documents added by earlier batches (empty before the first batch)."""
-    try:
-        return spark.read.parquet(loaded_dir).select("doc_id", "repository_id")
-    except AnalysisException as exc:  # the folder does not exist before the first batch
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], "doc_id string, repository_id bigint")
+def loaded_documents(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Documents of all requests whose progress is saved."""
+    parts = [f"{state_dir}/loaded/{r.part}" for r in recorded(spark, f"{state_dir}/progress")]
+    schema = "doc_id string, repository_id bigint, document string"
+    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    return rows.select("doc_id", "repository_id")
 
 
-def stream_create_only(rows: DataFrame, existing: DataFrame, state_dir: str, requests_per_batch: int = 64) -> DataFrame:
+def load_create_only(rows: DataFrame, existing: DataFrame, state_dir: str, requests_at_once: int = 1) -> DataFrame:
     """Send ``rows`` (position, repository_id, document, request) that are
     neither in ``existing`` nor loaded before, and return the index: existing
-    documents unchanged, plus every loaded one."""
-    spark = rows.sparkSession
-    loaded, run = f"{state_dir}/loaded", f"run-{uuid.uuid4().hex}"
-    staged = f"{state_dir}/{run}/requests"
-    present = existing.select("doc_id").unionByName(loaded_documents(spark, loaded).select("doc_id"))
+    documents unchanged, plus every loaded one.
+
+    ``requests_at_once`` neighbouring requests can share one step and its saved
+    progress, for dumps of very many requests."""
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    present = existing.select("doc_id").unionByName(loaded_documents(spark, state_dir).select("doc_id"))
     new = (rows.select(F.col("position").cast("string").alias("doc_id"), "repository_id", "document",
                        F.col("request").cast("bigint"))
            .join(present, "doc_id", "left_anti"))
-    new.repartition("request").write.partitionBy("request").parquet(staged)
-
-    def send(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("request").write.mode("overwrite").parquet(f"{loaded}/run={run}/batch={batch_id}")
-
-    query = (spark.readStream.schema("doc_id string, repository_id bigint, document string, request bigint")
-             .option("maxFilesPerTrigger", requests_per_batch).parquet(staged)
-             .writeStream.foreachBatch(send).option("checkpointLocation", f"{state_dir}/{run}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    new.repartition("request").write.partitionBy("request").parquet(f"{state_dir}/waiting/{run}")
+    waiting = spark.read.schema(new.schema).parquet(f"{state_dir}/waiting/{run}")
+    # One number for each request, which is many documents.
+    requests = sorted(r.request for r in waiting.select("request").distinct().collect())
+    for k in range(0, len(requests), requests_at_once):
+        step = requests[k:k + requests_at_once]
+        part = f"{run}-{step[0]}"
+        (waiting.where(F.col("request").between(step[0], step[-1])).select("doc_id", "repository_id", "document")
+         .write.parquet(f"{state_dir}/loaded/{part}"))
+        record(spark, f"{state_dir}/progress", step[-1], part)
     old = existing.select("doc_id", "repository_id", F.lit("existing").alias("source"))
-    return old.unionByName(loaded_documents(spark, loaded).withColumn("source", F.lit("loaded")))
+    return old.unionByName(loaded_documents(spark, state_dir).withColumn("source", F.lit("loaded")))

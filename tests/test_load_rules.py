@@ -5,33 +5,9 @@ All events, accounts and texts below are made up for the test."""
 import json
 
 import pytest
+from events import archive_frame, issue, line, push
 
 from repolens.plans import documents, ingest
-from repolens.schemas import ARCHIVE_SCHEMA
-
-COLUMNS = [f.name for f in ARCHIVE_SCHEMA.fields]
-
-
-def line(file, no, etype, payload, actor=1, login="alice", repo=10, repo_name="o/r", event_id=None, ts=None):
-    text = payload if isinstance(payload, str) else json.dumps(payload)
-    return {"event_id": event_id or f"{file}:{no}", "archive_file": file, "line_no": no, "type": etype,
-            "created_at": ts or "2023-08-01T10:00:00Z", "actor_id": actor, "actor_login": login,
-            "actor_display_login": login, "actor_gravatar_id": "", "actor_url": f"u/{login}",
-            "actor_avatar_url": f"a/{login}", "repo_id": repo, "repo_name": repo_name, "repo_url": f"r/{repo}",
-            "public": True, "payload": text}
-
-
-def push(push_id, ref="refs/heads/main", commits=2):
-    return {"push_id": push_id, "ref": ref, "size": commits, "distinct_size": commits,
-            "commits": [{"sha": f"s{push_id}{i}", "message": f"m{i}", "author": {"name": "n", "email": "e@x.com"}}
-                        for i in range(commits)]}
-
-
-def issue(state="open", closed=None, title="t", labels=()):
-    return {"id": 500, "number": 120, "title": title, "body": "b", "state": state,
-            "created_at": "2023-07-01T00:00:00Z", "updated_at": "2023-08-01T00:00:00Z", "closed_at": closed,
-            "labels": [{"name": n} for n in labels], "reactions": {"+1": 1}}
-
 
 @pytest.fixture
 def archive(spark, scratch_dir):
@@ -53,8 +29,7 @@ def archive(spark, scratch_dir):
         line("2023-08-01-10-000.json.gz", 4, "PushEvent", '{"push_id": 8, "ref": "x'),
         line("2023-08-01-10-000.json.gz", 5, "IssueCommentEvent", {"comment": {"id": 901, "body": " "}}),
     ]
-    df = spark.createDataFrame([tuple(r[c] for c in COLUMNS) for r in rows], ARCHIVE_SCHEMA)
-    df.write.parquet(f"{scratch_dir}/archive_events.parquet")
+    archive_frame(spark, rows).write.parquet(f"{scratch_dir}/archive_events.parquet")
     return scratch_dir
 
 
@@ -94,6 +69,15 @@ def test_bad_lines_are_quarantined(spark, archive):
     assert counts["pushes"] == 1 and counts["commits"] == 4 and counts["issue_comments"] == 1
 
 
+def test_long_texts_load_and_nan_is_no_json(spark, scratch_dir):
+    long = push(5, commits=1)
+    long["commits"][0]["message"] = "x" * 30_000_000
+    rows = [line("f-1.json.gz", 1, "PushEvent", long), line("f-1.json.gz", 2, "PushEvent", '{"push_id":1,"ref":"x","z":NaN}')]
+    archive_frame(spark, rows).write.parquet(f"{scratch_dir}/archive_events.parquet")
+    assert [r.reason for r in ingest.parse_events_report(spark, scratch_dir).orderBy("line_no").collect()] == [None, "bad_json"]
+    assert ingest.load_commits(spark, scratch_dir).selectExpr("length(message)").first()[0] == 30_000_000
+
+
 def test_scan_is_gapless_in_natural_file_order(spark, archive):
     rows = ingest.scan_event_archive(spark, archive).orderBy("seq").collect()
     assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
@@ -104,8 +88,7 @@ def test_cap_keeps_newest_commits_after_empty_pushes(spark, scratch_dir):
     rows = [line("f-1.json.gz", 1, "PushEvent", push(1, commits=5)),
             line("f-1.json.gz", 2, "PushEvent", push(2, commits=0)),
             line("f-1.json.gz", 3, "PushEvent", push(3, commits=0))]
-    df = spark.createDataFrame([tuple(r[c] for c in COLUMNS) for r in rows], ARCHIVE_SCHEMA)
-    df.write.parquet(f"{scratch_dir}/archive_events.parquet")
+    archive_frame(spark, rows).write.parquet(f"{scratch_dir}/archive_events.parquet")
     kept = documents.document_tables(spark, scratch_dir, n=1, k=4)["capped"].collect()
     assert [r.commit_id for r in kept] == [5]
     kept = documents.document_tables(spark, scratch_dir, n=1, k=6)["capped"].collect()
