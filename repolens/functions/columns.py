@@ -122,3 +122,14 @@ def json_row(schema) -> Column:
         return utc_text(field.name) if field.dataType.typeName() == "timestamp" else F.col(field.name)
 
     return F.to_json(F.struct(*[value(f).alias(f.name) for f in schema]), {"ignoreNullFields": "false"})
+
+
+def exact_sum(c) -> Column:
+    """Sum in whole trillionths: equal values give equal sums in whatever order
+    they are added, which sums of doubles don't."""
+    return F.sum(F.round(as_col(c) * F.lit(1e12)).cast("bigint")).cast("double") / F.lit(1e12)
+
+
+def exact_mean(c) -> Column:
+    """Mean by :func:`exact_sum`."""
+    return exact_sum(c) / F.count(as_col(c))

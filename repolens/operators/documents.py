@@ -5,12 +5,12 @@ The flat tables carry their ancestors' ids and hold exactly the rows of the
 nested documents: commits kept by the cap, pushes and branches that still hold
 a commit, all releases, issues that have a comment, reviews that have a
 comment, and pull requests that have such a review.  Search and aggregations
-run on these flat tables; ``nest_documents`` builds the nested documents from
-them for export.
+run on these flat tables; ``document_parts`` nests them for export.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def commit_lineage(t: dict) -> DataFrame:
@@ -176,43 +176,63 @@ def document_ordinals(summary: DataFrame) -> DataFrame:
                           .cast("bigint").alias("ordinal"))
 
 
-def _nest(df: DataFrame, key: str, name: str, fields) -> DataFrame:
-    """Group children under their parent as an array ordered by child id."""
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-
-
-def nest_documents(t: dict, d: dict) -> DataFrame:
-    """Nested repository documents built bottom-up from the flat tables; a
-    missing collection is NULL, not an empty array."""
-    commits = _nest(d["commits"], "push_id", "commits",
-                    [F.col("commit_id").alias("id"), "message", "author_name", "author_email"])
-    pushes = _nest(d["pushes"].join(commits, "push_id", "left"), "branch_id", "pushes",
-                   [F.col("push_id").alias("id"), "actor_login", "size", "distinct_size", "created_at", "commits"])
-    branches = _nest(d["branches"].join(pushes, "branch_id", "left"), "repository_id", "branches",
-                     [F.col("branch_id").alias("id"), "name", "pushes"])
-    releases = _nest(d["releases"], "repository_id", "releases",
-                     [F.col("release_id").alias("id"), "actor_login", "is_prerelease", "is_draft", "published_at",
-                      "created_at", "body", "tag_name", "release_name"])
-    issue_comments = _nest(d["issue_comments"], "issue_id", "issue_comments",
-                           [F.col("comment_id").alias("id"), "actor_login", "body", "reactions", "created_at",
-                            "updated_at"])
-    issues = _nest(d["issues"].join(issue_comments, "issue_id", "left"), "repository_id", "issues",
-                   [F.col("issue_id").alias("id"), "actor_login", "title", "number", "created_at", "updated_at",
-                    "closed_at", "body", "reactions", "labels", "state", "issue_comments"])
-    review_comments = _nest(d["review_comments"], "review_id", "pull_request_review_comments",
-                            [F.col("comment_id").alias("id"), "actor_login", "body", "path", "reactions",
-                             "created_at", "updated_at"])
-    reviews = _nest(d["reviews"].join(review_comments, "review_id", "left"), "pull_request_id",
-                    "pull_request_reviews",
-                    [F.col("review_id").alias("id"), "actor_login", "body", "submitted_at", "state",
-                     "pull_request_review_comments"])
-    prs = _nest(d["pull_requests"].join(reviews, "pull_request_id", "left"), "repository_id", "pull_requests",
-                [F.col("pull_request_id").alias("id"), "actor_login", "title", "number", "body", "created_at",
-                 "updated_at", "closed_at", "merged_at", "additions", "deletions", "changed_files", "state",
-                 "labels", "pull_request_reviews"])
+#: The trees that documents hold, from their leaves up: list name, flat table
+#: and id column of each level.
+TREES = {
+    "branches": [("commits", "commits", "commit_id"), ("pushes", "pushes", "push_id"), ("branches", "branches", "branch_id")],
+    "releases": [("releases", "releases", "release_id")],
+    "issues": [("issue_comments", "issue_comments", "comment_id"), ("issues", "issues", "issue_id")],
+    "pull_requests": [("pull_request_review_comments", "review_comments", "comment_id"),
+                      ("pull_request_reviews", "reviews", "review_id"), ("pull_requests", "pull_requests", "pull_request_id")],
+}
+
+
+def number_parts(leaves: DataFrame, order: list, size: int, most_rows: int = 1 << 20) -> DataFrame:
+    """``leaves`` with part: at most ``size`` rows of a repository, next to one
+    another in ``order``.  A repository of more than about ``most_rows`` rows is
+    first dealt into shares, which are numbered in different tasks."""
+    counts = leaves.groupBy("repository_id").agg(F.ceil(F.count(F.lit(1)) / most_rows).alias("_shares"))
+    dealt = leaves.join(F.broadcast(counts), "repository_id").withColumn(  # one row for each document
+        "_share", F.pmod(F.xxhash64(order[-1]), F.col("_shares")))
+    place = F.row_number().over(Window.partitionBy("repository_id", "_share").orderBy(*order))
+    return dealt.withColumn("part", F.col("_share") * most_rows + F.floor((place - 1) / size)).drop("_shares", "_share")
+
+
+def _with_objects(value, kind) -> F.Column:
+    """``value`` with all ``reactions``, JSON texts in the tables, as objects."""
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+        return F.transform(value, lambda x: _with_objects(x, kind.elementType))
+    for field in kind if isinstance(kind, T.StructType) else []:
+        if field.name == "reactions":
+            value = value.withField(field.name, F.try_parse_json(value[field.name]))
+        elif isinstance(field.dataType, T.ArrayType):
+            value = value.withField(field.name, _with_objects(value[field.name], field.dataType))
+    return value
+
+
+def document_parts(t: dict, d: dict, size: int = 1000) -> DataFrame:
+    """Repository documents in parts: (repository_id, collection, part, document).
+
+    ``document`` is a JSON object with id, name and one nested collection, which
+    holds at most ``size`` commits, releases, issue comments or review comments.
+    What contains them is repeated in each part, so no part grows with the
+    repository's history, and the parts of a repository together hold exactly
+    the rows of its flat tables."""
     names = t["repositories"].select(F.col("id").alias("repository_id"), "name")
-    return (branches.join(names, "repository_id", "left")
-            .join(releases, "repository_id", "left").join(issues, "repository_id", "left")
-            .join(prs, "repository_id", "left")
-            .select(F.col("repository_id").alias("id"), "name", "branches", "releases", "issues",
-                    "pull_requests"))
+    out = None
+    for collection, levels in TREES.items():
+        ids = [id_column for _, _, id_column in levels]
+        rows = number_parts(d[levels[0][1]], ids[::-1], size)
+        for k, (name, table, id_column) in enumerate(levels):
+            above = ids[k + 1:]
+            if k:
+                rows = rows.join(d[table].drop("repository_id", *above), id_column)
+            fields = [F.col(id_column).alias("id")] + [c for c in rows.columns if c not in ("repository_id", "part", id_column, *above)]
+            rows = rows.groupBy("repository_id", "part", *above).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+        nested = _with_objects(F.col(collection), rows.schema[collection].dataType).alias(collection)
+        document = F.to_json(F.struct(F.col("repository_id").alias("id"), "name", nested), {
+            "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss", "timeZone": "UTC"})
+        parts = rows.join(names, "repository_id", "left").select("repository_id", F.lit(collection).alias("collection"), "part",
+                                                                 document.alias("document"))
+        out = parts if out is None else out.unionByName(parts)
+    return out

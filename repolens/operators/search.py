@@ -5,7 +5,8 @@ with ``request_id``, ``query_text``, ``min_issue_number``, ``gate_inclusive``,
 ``email_glob``, ``size``, ``inner_size``), so answering many stored requests
 costs one set of distributed joins instead of one job per request.  After the
 query terms are expanded against the vocabulary, every join is an equi-join on
-entity ids; scores roll up with partially-aggregated ``avg``/``sum``.
+entity ids; scores roll up with partially-aggregated sums that don't depend on
+the order of addition, so equal texts always score alike.
 """
 
 from functools import reduce
@@ -13,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import exact_mean, exact_sum
 from ..functions.text import glob_to_like, ngrams
 from .terms import PROSE_FIELDS, SHINGLE_SUFFIX, english_terms_of, shingle_terms_of
 
@@ -133,7 +135,7 @@ def multi_match(weights: DataFrame, expansion: DataFrame) -> DataFrame:
     joined = weights.select("field", "entity_id", "term", "weight").join(exp, ["field", "term"])
     return (joined.withColumn("path", path_of_field())
             .groupBy("request_id", "path", "entity_id")
-            .agg(F.sum(F.col("weight") * F.col("factor")).alias("score")))
+            .agg(exact_sum(F.col("weight") * F.col("factor")).alias("score")))
 
 
 def matches(m: DataFrame, path: str, id_col: str) -> DataFrame:
@@ -162,7 +164,7 @@ def nested_score(qualifying: DataFrame) -> DataFrame:
     """Mean score of all qualifying commits of a repository at once (the
     branch and push levels are skipped, not averaged in between)."""
     return qualifying.groupBy("request_id", "repository_id").agg(
-        F.avg("score").alias("score"), F.count(F.lit(1)).alias("commits"))
+        exact_mean("score").alias("score"), F.count(F.lit(1)).alias("commits"))
 
 
 def nested_exists(qualifying: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def issue_parts(d: dict, m: DataFrame) -> DataFrame:
     mi = matches(m, "issues", "issue_id").withColumnRenamed("score", "mi")
     mc = (matches(m, "issue_comments", "comment_id")
           .join(d["issue_comments"].select("comment_id", "issue_id"), "comment_id")
-          .groupBy("request_id", "issue_id").agg(F.avg("score").alias("mc")))
+          .groupBy("request_id", "issue_id").agg(exact_mean("score").alias("mc")))
     both = mi.join(mc, ["request_id", "issue_id"], "full").join(issues, "issue_id")
     return both.select("request_id", "repository_id", "issue_id",
                        (F.coalesce("mi", F.lit(0.0)) + F.coalesce("mc", F.lit(0.0))).alias("score"))
@@ -191,10 +193,10 @@ def pull_request_parts(d: dict, m: DataFrame) -> DataFrame:
     prs = d["pull_requests"].select("pull_request_id", "repository_id")
     mp = matches(m, "pull_requests", "pull_request_id").withColumnRenamed("score", "mp")
     mr = (matches(m, "reviews", "review_id").join(d["reviews"].select("review_id", "pull_request_id"), "review_id")
-          .groupBy("request_id", "pull_request_id").agg(F.avg("score").alias("mr")))
+          .groupBy("request_id", "pull_request_id").agg(exact_mean("score").alias("mr")))
     mrc = (matches(m, "review_comments", "comment_id")
            .join(d["review_comments"].select("comment_id", "pull_request_id"), "comment_id")
-           .groupBy("request_id", "pull_request_id").agg(F.avg("score").alias("mrc")))
+           .groupBy("request_id", "pull_request_id").agg(exact_mean("score").alias("mrc")))
     keys = ["request_id", "pull_request_id"]
     both = mp.join(mr, keys, "full").join(mrc, keys, "full").join(prs, "pull_request_id")
     total = F.coalesce("mp", F.lit(0.0)) + F.coalesce("mr", F.lit(0.0)) + F.coalesce("mrc", F.lit(0.0))
@@ -219,11 +221,11 @@ def search(d: dict, gate: DataFrame, m: DataFrame, requests: DataFrame) -> dict:
     c = nested_score(qual).select("request_id", "repository_id", F.col("score").alias("c"))
     r = (matches(m, "releases", "release_id").join(d["releases"].select("release_id", "repository_id"),
                                                    "release_id")
-         .groupBy("request_id", "repository_id").agg(F.avg("score").alias("r")))
+         .groupBy("request_id", "repository_id").agg(exact_mean("score").alias("r")))
     issues = issue_parts(d, m)
-    i = issues.groupBy("request_id", "repository_id").agg(F.avg("score").alias("i"))
+    i = issues.groupBy("request_id", "repository_id").agg(exact_mean("score").alias("i"))
     prs = pull_request_parts(d, m)
-    p = prs.groupBy("request_id", "repository_id").agg(F.avg("score").alias("p"))
+    p = prs.groupBy("request_id", "repository_id").agg(exact_mean("score").alias("p"))
     keys = ["request_id", "repository_id"]
     hits = gate_hits(gate, requests)
     for part in (c, r, i, p):

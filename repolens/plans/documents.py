@@ -119,19 +119,14 @@ def document_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.document_ordinals(summary_table(spark, data_dir))
 
 
-def export_repository_documents(spark: SparkSession, data_dir: str, n: int = TOP_N,
-                                k: int = RANK_BOUND) -> DataFrame:
-    """Nest each document repository into one JSON document and write them as
-    JSON lines (NULL fields kept).  Returns (repository_id, ordinal, document)."""
+def export_repository_documents(spark: SparkSession, data_dir: str, n: int = TOP_N, k: int = RANK_BOUND,
+                                size: int = 1000) -> DataFrame:
+    """Nest the document repositories into JSON documents, in parts of at most
+    ``size`` commits, releases or comments each, and write them as a table.
+    Returns (repository_id, ordinal, collection, part, document)."""
     ws = workspace(spark, data_dir)
-    nested = ws.table(f"{_prefix(n, k)}/nested", lambda: docs.nest_documents(
-        loaded_tables(spark, data_dir), document_tables(spark, data_dir, n, k)))
-    if not ws.has(f"{_prefix(n, k)}/export"):
-        (nested.write.mode("overwrite").option("ignoreNullFields", "false")
-         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss").json(ws.path(f"{_prefix(n, k)}/export")))
-        ws.mark_written(f"{_prefix(n, k)}/export")
+    parts = ws.table(f"{_prefix(n, k)}/export_{size}", lambda: docs.document_parts(
+        loaded_tables(spark, data_dir), document_tables(spark, data_dir, n, k), size))
     ordinals = docs.document_ordinals(summary_table(spark, data_dir, n, k))
-    doc = F.to_json(F.struct(*[F.col(c) for c in nested.columns]),
-                    {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"})
-    return (nested.select(F.col("id").alias("repository_id"), doc.alias("document"))
-            .join(ordinals, "repository_id").select("repository_id", "ordinal", "document"))
+    return (parts.join(F.broadcast(ordinals), "repository_id")  # one row for each document
+            .select("repository_id", "ordinal", "collection", "part", "document"))

@@ -35,6 +35,21 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.document_shapes(repaired_table(spark, data_dir))
 
 
+def invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions of the dump lines that are no JSON object even after repair."""
+    ws = workspace(spark, data_dir)
+    return ws.table("dump/invalid_lines", lambda: repaired_table(spark, data_dir).where(~F.col("ok")).select("position"))
+
+
+def unnest_document_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump's nested documents as flat tables, one for each nesting path
+    (written as the partitions of one table); invalid lines are reported apart."""
+    ws = workspace(spark, data_dir)
+    invalid_lines(spark, data_dir)
+    flat = ws.table("dump/unnested", lambda: D.unnest_documents(repaired_table(spark, data_dir)), partition_by="path")
+    return flat.select("position", "path", "id", "parent_id", "content")
+
+
 def create_only_load(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
     """The index after adding every valid dump line at or past ``offset`` whose
     index id (its position as text) is not present yet."""
@@ -85,7 +100,7 @@ def index_document_dump(spark: SparkSession, data_dir: str, offset: int = 0, lim
     keeps the progress as in :func:`resumable_document_load`."""
     ws = workspace(spark, data_dir)
     repaired = repair_escaped_json(spark, data_dir)
-    ws.table("dump/invalid_lines", lambda: repaired.where(~F.col("ok")).select("position"))
+    invalid_lines(spark, data_dir)
     existing = ws.input("indexed_documents").select("doc_id", "repository_id")
     chunks = chunk_table(spark, data_dir, limit).select("position", F.col("chunk").alias("request"))
     rows = (repaired.where(F.col("ok") & (F.col("position") >= offset)).join(chunks, "position")

@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..storage import shared_folder
 
@@ -40,6 +41,7 @@ class Workspace:
         app = spark.sparkContext.applicationId
         self.root = f"{shared_folder(spark)}/repolens-{app}/{digest}"
         self._written: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
         self._stamps: dict[str, tuple] = {}
         self._lock = threading.Lock()
         self._locks: dict[str, threading.Lock] = {}
@@ -75,12 +77,14 @@ class Workspace:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
             if name not in self._written:
-                writer = build().write.mode("overwrite")
+                df = build()
+                writer = df.write.mode("overwrite")
                 if partition_by:
                     writer = writer.partitionBy(partition_by)
                 writer.parquet(self.path(name))
+                self._schemas[name] = df.schema  # an empty partitioned table has no file to tell it
                 self._written.add(name)
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     def has(self, name: str) -> bool:
         return name in self._written

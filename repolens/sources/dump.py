@@ -7,6 +7,10 @@ hex-encoded, every byte outside a well-formed UTF-8 sequence is dropped by one
 regular expression over byte pairs, and the bytes are decoded again.
 """
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,3 +86,54 @@ def document_shapes(repaired: DataFrame) -> DataFrame:
         _total(p, lambda x: _size(x["pull_request_reviews"])).alias("n_reviews"),
         _total(p, lambda x: _total(x["pull_request_reviews"],
                                    lambda y: _size(y["pull_request_review_comments"]))).alias("n_review_comments"))
+
+
+#: Lists that hold the elements nested in documents, by the list around them.
+NESTED_LISTS = {
+    "repositories": ("branches", "releases", "issues", "pull_requests"), "branches": ("pushes",), "pushes": ("commits",),
+    "issues": ("issue_comments",), "pull_requests": ("pull_request_reviews",),
+    "pull_request_reviews": ("pull_request_review_comments",),
+}
+
+
+def _elements(element, path: str, parent_id: str | None) -> Iterator[tuple]:
+    """(path, id, parent_id, content) of an element and of all nested in it."""
+    if not isinstance(element, dict):
+        yield path, None, parent_id, json.dumps(element)
+        return
+    lists = {name: element[name] for name in NESTED_LISTS.get(path, ())
+             if name in element and isinstance(element[name], list | None)}
+    own_id = element.get("id")
+    own_id = own_id if own_id is None or isinstance(own_id, str) else json.dumps(own_id)
+    yield path, own_id, parent_id, json.dumps({name: value for name, value in element.items() if name not in lists})
+    for name, nested in lists.items():
+        for child in nested or ():
+            if child is not None:
+                yield from _elements(child, name, own_id)
+
+
+def unnest_documents(repaired: DataFrame, rows_at_once: int = 4096) -> DataFrame:
+    """(position, path, id, parent_id, content) for every valid document and every
+    element nested in it; ``content`` is the element as JSON without the lists
+    that give rows of their own.
+
+    Elements keep all their fields, declared or not.  Spark's own functions for
+    JSON without a schema refuse texts over 20 million characters and repeated
+    names, so the documents are walked in Python, each once."""
+    names = ["position", "path", "id", "parent_id", "content"]
+    kinds = [pa.int64()] + [pa.string()] * 4
+
+    def walk(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for part in parts:
+            for position, document in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                for row in _elements(json.loads(document.as_py()), "repositories", None):
+                    rows.append((position, *row))
+                    if len(rows) == rows_at_once:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+                        rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+    return repaired.where("ok").select("position", "document").mapInArrow(
+        walk, "position long, path string, id string, parent_id string, content string")
