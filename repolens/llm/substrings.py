@@ -1,7 +1,7 @@
 """Removal of word sequences that an earlier document already has.
 
 A window is ``WINDOW`` consecutive words.  Every window has a minimiser, the
-smallest value among its word pairs; consecutive windows with the same minimiser
+smallest value among its runs of five words; consecutive windows with the same minimiser
 (a super-k-mer) travel together as one packed string to the minimiser's bucket.
 Equal windows have equal minimisers, so each bucket can sort its windows and
 find for each the smallest document that has it.
@@ -22,43 +22,64 @@ from repolens.llm.texts import batches
 from repolens.storage import save
 
 WINDOW = 13
+#: Words of which a minimiser is the fingerprint: so many are rarely shared by chance.
+PIECE = 5
 #: Longest run of windows in one packed string.
 RUN = 64
 
 
-def _super_kmers(texts: list[str], window: int):
-    """For each run of windows with one minimiser: text number, first word
-    within the text, number of windows, minimiser, fingerprint, and byte range
-    in the joined words."""
-    data, starts, ends, first = word_bounds(texts)
-    counts = np.diff(first)
-    text = np.repeat(np.arange(len(texts)), counts)
-    place = np.arange(len(starts)) - first[text]
-    valid = place + window <= counts[text]
-    if not valid.any():
-        return None
-    ranges = ByteRanges(data)
-    pairs = ranges.of(starts[:-1], ends[1:])
-    # Long pairs come first: they are rare, which keeps buckets small.
-    length = np.minimum((ends[1:] - starts[:-1]) // 2, 15).astype(np.uint64)
-    values = ((np.uint64(15) - length) << np.uint64(60)) | (pairs >> np.uint64(4))
-    span, covered = window - 1, 1
-    least = values
-    while covered < span:
-        step = min(covered, span - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    at = np.flatnonzero(valid)
-    least = least[at]
-    fresh = np.ones(len(at), bool)
-    fresh[1:] = (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)
-    run = np.flatnonzero(fresh)
-    inside = np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))
-    run = np.flatnonzero(inside % RUN == 0)
-    size = np.diff(np.append(run, len(at)))
-    head = at[run]
-    begin, end = starts[head], ends[head + size - 1 + window - 1]
-    return data, text[head], place[head], size, mixed(least[run]), ranges.of(begin, end), begin, end
+def _runs(window: int):
+    """Map documents to their runs of windows with one minimiser: its bucket, the
+    document, the run's first word and its number of windows."""
+    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            ids, at = part.column(0).to_numpy(zero_copy_only=False), 0
+            for texts in batches(part.column(1).to_pylist()):
+                own, at = ids[at:at + len(texts)], at + len(texts)
+                data, starts, ends, first = word_bounds(texts)
+                counts = np.diff(first)
+                text = np.repeat(np.arange(len(texts)), counts)
+                place = np.arange(len(starts)) - first[text]
+                heads = np.flatnonzero(place + window <= counts[text])
+                if not len(heads):
+                    continue
+                size = min(PIECE, window)
+                least = ByteRanges(data).of(starts[:len(starts) - size + 1], ends[size - 1:])
+                span, covered = window - size + 1, 1
+                while covered < span:
+                    step = min(covered, span - covered)
+                    least = np.minimum(least[:-step], least[step:])
+                    covered += step
+                least = least[heads]
+                fresh = np.ones(len(heads), bool)
+                fresh[1:] = (least[1:] != least[:-1]) | (heads[1:] != heads[:-1] + 1)
+                run = np.flatnonzero(fresh)
+                inside = np.arange(len(heads)) - np.repeat(run, np.diff(np.append(run, len(heads))))
+                run = np.flatnonzero(inside % RUN == 0)
+                head = heads[run]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(mixed(least[run]).view(np.int64)), pa.array(own[text[head]]), pa.array(place[head].astype(np.int32)),
+                    pa.array(np.diff(np.append(run, len(heads))).astype(np.int32))], ["bucket", "doc_id", "place", "size"])
+    return rows
+
+
+def _strings(part: pa.RecordBatch, window: int):
+    """For each run of the documents (doc_id, text, runs): its document, first
+    word, bucket, fingerprint and string.  Runs of large buckets fall into single
+    windows, each with a bucket of its own."""
+    ids, runs, at = part.column(0).to_numpy(zero_copy_only=False), part.column(2), 0
+    for texts in batches(part.column(1).to_pylist()):
+        own, some, at = ids[at:at + len(texts)], runs.slice(at, len(texts)), at + len(texts)
+        text = np.repeat(np.arange(len(texts)), some.value_lengths().to_numpy(zero_copy_only=False))
+        place, size, bucket, large = (column.to_numpy(zero_copy_only=False) for column in some.flatten().flatten())
+        times = np.where(large, size, 1)
+        one = np.repeat(np.arange(len(text)), times)
+        text, place = text[one], place[one] + np.arange(len(one)) - np.repeat(np.cumsum(times) - times, times)
+        data, starts, ends, first = word_bounds(texts)
+        head = first[text] + place
+        begin, end = starts[head], ends[head + np.where(large, 1, size)[one] + window - 2]
+        key = ByteRanges(data).of(begin, end)
+        yield data, own[text], place, np.where(large[one], mixed(key).view(np.int64), bucket[one]), key, begin, end
 
 
 def _packed_rows(window: int):
@@ -66,17 +87,12 @@ def _packed_rows(window: int):
     document that has each."""
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            ids, at = part.column(0).to_numpy(zero_copy_only=False), 0
-            for texts in batches(part.column(1).to_pylist()):
-                own, at = ids[at:at + len(texts)], at + len(texts)
-                if (found := _super_kmers(texts, window)) is None:
-                    continue
-                data, text, _, _, bucket, key, begin, end = found
-                doc, order = own[text], np.argsort(key, kind="stable")
+            for data, doc, _, bucket, key, begin, end in _strings(part, window):
+                order = np.argsort(key, kind="stable")
                 head = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
                 one = order[head]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(bucket[one].view(np.int64)), pa.array(key[one].view(np.int64)),
+                    pa.array(bucket[one]), pa.array(key[one].view(np.int64)),
                     pa.array([data[a:b] for a, b in zip(begin[one].tolist(), end[one].tolist(), strict=True)], pa.binary()),
                     pa.array(np.minimum.reduceat(doc[order], head)), pa.array(np.maximum.reduceat(doc[order], head)),
                 ], ["bucket", "key", "packed", "first", "last"])
@@ -146,25 +162,30 @@ def _first_documents(window: int):
 def _occurrences(window: int):
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            ids, at = part.column(0).to_numpy(zero_copy_only=False), 0
-            for texts in batches(part.column(1).to_pylist()):
-                own, at = ids[at:at + len(texts)], at + len(texts)
-                if (found := _super_kmers(texts, window)) is not None:
-                    _, text, place, _, bucket, key, _, _ = found
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(bucket.view(np.int64)), pa.array(key.view(np.int64)), pa.array(own[text]),
-                        pa.array(place.astype(np.int32))], ["bucket", "key", "doc_id", "place"])
+            for _, doc, place, bucket, key, _, _ in _strings(part, window):
+                yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(key.view(np.int64)), pa.array(doc),
+                                                  pa.array(place.astype(np.int32))], ["bucket", "key", "doc_id", "place"])
     return rows
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = WINDOW, large: int = 1 << 17) -> DataFrame:
     """(doc_id, places): the first words of those windows of each document that
-    also start in a document with a smaller doc_id."""
+    also start in a document with a smaller doc_id.
+
+    Only the places of runs are compared at first; strings travel for buckets
+    that two documents share.  A bucket of more than ``large`` runs, such as that
+    of a phrase which many texts contain, is dealt out window by window."""
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    packed = texts.mapInArrow(_packed_rows(window), "bucket long, key long, packed binary, first long, last long")
+    runs = texts.mapInArrow(_runs(window), "bucket long, doc_id long, place int, size int")
+    shared = save(runs.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+                  .where("first < last").select("bucket", (F.col("n") > large).alias("large")), "shared-buckets")
+    wanted = (runs.join(shared, "bucket").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("place", "size", "bucket", "large")).alias("runs")))
+    chosen = save(texts.join(wanted, "doc_id"), "texts-in-shared-buckets")
+    packed = chosen.mapInArrow(_packed_rows(window), "bucket long, key long, packed binary, first long, last long")
     firsts = save(packed.repartition("bucket").sortWithinPartitions("bucket", "key")
                   .mapInArrow(_first_documents(window), "bucket long, key long, firsts array<long>"), "window-firsts")
-    found = texts.mapInArrow(_occurrences(window), "bucket long, key long, doc_id long, place int")
+    found = chosen.mapInArrow(_occurrences(window), "bucket long, key long, doc_id long, place int")
     earlier = F.filter(F.transform("firsts", lambda first, i: F.when(first < F.col("doc_id"), i + F.col("place"))),
                        lambda place: place.isNotNull())
     return save(found.join(firsts, ["bucket", "key"]).select("doc_id", earlier.alias("places"))
@@ -202,11 +223,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, respace: bool = True)
             out.append((text, total, removed))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    places = repeated_windows(docs, window).select(F.col("doc_id").alias("_id"), F.col("places").alias("_places"))
-    joined = docs.join(places, docs["doc_id"] == places["_id"], "left").withColumn("_kept", kept("text", "_places"))
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    return joined.select(*[F.col("_kept.text") if c == "text" else docs[c] for c in names],
-                         "_kept.n_words", "_kept.n_removed")
+    # Other columns travel in a struct, where no name can clash.
+    rows = docs.select("doc_id", "text", F.struct(*names).alias("row"))
+    joined = (rows.join(repeated_windows(docs, window), "doc_id", "left")
+              .select("row", kept("text", "places").alias("kept")))
+    return joined.select(*[F.col("kept.text") if c == "text" else F.col("row")[c].alias(c) for c in names],
+                         "kept.n_words", "kept.n_removed")
 
 
 def deduplicate_documents(spark, data_dir: str) -> DataFrame:

@@ -52,6 +52,22 @@ def test_repeated_windows_are_removed(docs):
         assert (found[k].text or "", found[k].n_words, found[k].n_removed) == (kept, len(w), len(gone))
 
 
+@pytest.mark.parametrize("large", [0, 3])
+def test_large_buckets_find_the_same_windows(docs, large):
+    def found(**more):
+        return {r.doc_id: sorted(set(r.places)) for r in substrings.repeated_windows(docs, **more).collect()}
+
+    assert found(large=large) == found()
+
+
+def test_repeats_keep_columns_of_any_name(spark):
+    text = "word " * 5 + "one two three four five six seven eight nine ten"
+    table = spark.createDataFrame([(1, text, 7, 8, 9), (2, text, 7, 8, None)], "doc_id int, text string, _places int, kept int, row int")
+    rows = substrings.remove_repeats(table).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, text, 7, 8, 9, 15, 0), (2, "", 7, 8, None, 15, 15)]
+    assert substrings.remove_repeats(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_jaccard_components(docs, words, percent):
     sets = [similar_sets.shingle_set(t or "", words) for t in invented()]
