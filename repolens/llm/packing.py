@@ -33,6 +33,7 @@ _MARK = r"[!-&(-/:-@\[-`{-~]{0,64}"
 #: A Latin word with punctuation around it: the tokenizer folds its case and
 #: encodes the three parts separately.
 _PLAIN = re.compile(f"({_MARK})([A-Za-zÀ-ÖØ-öø-ÿ]{{1,100}})({_MARK})")
+_LATIN = re.compile("[\0-ÿ]*")
 #: Texts of more characters are encoded in parts.
 LONG = 1 << 20
 
@@ -75,33 +76,42 @@ class ChunkEncoder:
     def _group(self, texts: list[str]) -> list[bytes]:
         chunks, ends = [], []
         for text in texts:
-            chunks += _CHUNK.findall(text)
+            # Case folds one to one in Latin-1, so it can be folded before words are compared.
+            chunks += _CHUNK.findall(text.lower() if _LATIN.fullmatch(text) else text)
             ends.append(len(chunks))
-        index = {chunk: k for k, chunk in enumerate(dict.fromkeys(chunks))}
-        pieces: dict[str, int] = {"": 0}
+        distinct = dict.fromkeys(chunks)
+        words = [chunk for chunk in distinct if chunk.isascii() and chunk.isalpha() and chunk.islower() and len(chunk) <= 100]
+        pieces = dict(zip(["", *words], range(len(words) + 1), strict=True))
+        rest = [chunk for chunk in distinct if chunk not in pieces]
         parts, others = [], []
-        for chunk in index:
+        for k, chunk in enumerate(rest, len(words)):
             plain = _PLAIN.fullmatch(chunk)
             if plain is None:
-                others.append(chunk)
+                others.append(k)
             for part in plain.groups() if plain else ("", "", ""):
                 parts.append(pieces.setdefault(part.lower(), len(pieces)))
         tokens, starts, counts = self.tables.encode_all([piece.encode() for piece in pieces], last_symbol=256)
-        own = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        own = [e.ids for e in self.tokenizer.encode_batch_fast([rest[k - len(words)] for k in others], add_special_tokens=False)]
         sizes = np.fromiter(map(len, own), np.int64, len(own))
-        table = np.array(parts, np.int64).reshape(-1, 3)
-        table[[index[chunk] for chunk in others], 0] = len(pieces) + np.arange(len(others))
+        table = np.zeros((len(distinct), 3), np.int64)
+        table[:len(words), 0] = np.arange(1, len(words) + 1)
+        table[len(words):] = np.array(parts, np.int64).reshape(-1, 3)
+        table[others, 0] = len(pieces) + np.arange(len(others))
         starts = np.concatenate([starts, len(tokens) + np.cumsum(sizes) - sizes])
         counts = np.concatenate([counts, sizes])
         tokens = np.concatenate([tokens, np.fromiter(chain.from_iterable(own), np.int64, sizes.sum())]).astype("<u4")
-        order = table[np.fromiter(map(index.__getitem__, chunks), np.int64, len(chunks))]
-        bounds = np.concatenate([[0], np.cumsum(counts[order].sum(axis=1))])[[0, *ends]].tolist()
-        flat = gathered(tokens, starts[order.ravel()], counts[order.ravel()])
+        # The ids of each distinct run side by side, then those of all runs in order.
+        tokens, counts = gathered(tokens, starts[table.ravel()], counts[table.ravel()]), counts[table].sum(axis=1)
+        starts = np.cumsum(counts) - counts
+        index = dict(zip(chain(words, rest), range(len(distinct)), strict=True))
+        order = np.fromiter(map(index.__getitem__, chunks), np.int64, len(chunks))
+        bounds = np.concatenate([[0], np.cumsum(counts[order])])[[0, *ends]].tolist()
+        flat = gathered(tokens, starts[order], counts[order])
         return [flat[low:high].tobytes() for low, high in zip(bounds, bounds[1:], strict=False)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text (null: none)."""
-        for group in batches(texts):
+        for group in batches(texts, 1 << 22):
             short = iter(self._group([text for text in group if len(text) <= LONG]))
             for text in group:
                 yield next(short) if len(text) <= LONG else b"".join([self._group([part])[0] for part in slices(text)])
