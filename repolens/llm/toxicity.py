@@ -3,8 +3,8 @@
 Texts become TF-IDF vectors over all words of a labelled sample, in which words
 that mark toxic examples weigh more.  The nearest examples by exact cosine are
 found in posting lists.  Those of common words are long and add little, so at
-first only their largest weights in each block of examples count; examples that
-could still be among the nearest by this bound are then compared in full.  Votes
+first only their largest weights in each block of examples count; blocks that
+could still hold one of the nearest by this bound are then compared in full.  Votes
 weighted by similarity give a score, which a logistic curve fitted on examples
 outside the index calibrates.
 """
@@ -26,6 +26,8 @@ from repolens.storage import save
 
 _WORD = re.compile(r"[^\W_]+")
 BLOCK = 64
+#: Texts that are compared together.
+BATCH = 256
 
 
 def word_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -65,14 +67,13 @@ class ExampleIndex:
         found = [(terms.astype(np.int32), weights.astype(np.float32)) for terms, weights in (self.vector(*v) for v in self.vectors)]
         self.vectors = []
         size = np.array([len(terms) for terms, _ in found], int)
-        self.row_start = np.append(0, np.cumsum(size))
-        self.terms = np.concatenate([np.zeros(0, np.int32), *[t for t, _ in found]])
-        self.weights = np.concatenate([np.zeros(0, np.float32), *[w for _, w in found]])
+        terms = np.concatenate([np.zeros(0, np.int32), *[t for t, _ in found]])
+        weights = np.concatenate([np.zeros(0, np.float32), *[w for _, w in found]])
         del found
-        order = np.argsort(self.terms, kind="stable")
+        order = np.argsort(terms, kind="stable")
         self.entries = np.repeat(np.arange(len(size), dtype=np.int32), size)[order]
-        self.postings = self.weights[order]
-        self.start = np.append(0, np.cumsum(np.bincount(self.terms, minlength=len(self.words))))
+        self.postings = weights[order]
+        self.start = np.append(0, np.cumsum(np.bincount(terms, minlength=len(self.words))))
         common = np.flatnonzero(np.diff(self.start) > max(len(size) // 32, BLOCK))
         self.common = np.full(len(self.words), -1, np.int32)
         self.common[common] = np.arange(len(common))
@@ -96,47 +97,77 @@ class ExampleIndex:
         at = _ranges(self.start[terms], size)
         return np.bincount(self.entries[at], np.repeat(weights, size) * self.postings[at], len(self.total))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _blocks(self) -> np.ndarray:
+        """The weights of common words by block of examples, word and place in
+        the block.  Each task fills them in from the posting lists."""
+        if self.__dict__.get("_dense") is None:
+            self._dense = np.zeros((self.heads.shape[1], len(self.heads), BLOCK), np.float32)
+            for k, term in enumerate(np.flatnonzero(self.common >= 0)):
+                part = slice(self.start[term], self.start[term + 1])
+                self._dense[self.entries[part] // BLOCK, k, self.entries[part] % BLOCK] = self.postings[part]
+        return self._dense
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "_dense"}
+
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Similarities of the examples to each of ``vectors`` (words, weights);
+        blocks that can't hold one of the nearest are left at -1.
+
+        Rare words are looked up in their posting lists.  For common ones the
+        largest weights of a block give a bound; the most promising block is
+        compared first, then every block whose bound reaches what was found."""
+        size = self.heads.shape[1] * BLOCK
+        sims, weights = np.zeros((len(vectors), size), np.float32), np.zeros((len(vectors), len(self.heads)), np.float32)
+        for row, (terms, own) in enumerate(vectors):
+            often = self.common[terms] >= 0
+            sims[row, :len(self.total)] = self._sums(terms[~often], own[~often])
+            weights[row, self.common[terms[often]]] = own[often]
+        sims[:, len(self.total):] = -1
+        by_block = sims.reshape(len(vectors), -1, BLOCK)
+        bound = by_block.max(axis=2) + weights @ self.heads
+        open_ = np.zeros(bound.shape, bool)
+
+        def compare(blocks: np.ndarray) -> None:
+            for block in np.flatnonzero(blocks.any(axis=0)):
+                rows = np.flatnonzero(blocks[:, block])
+                by_block[rows, block] += weights[rows] @ self._blocks()[block]
+            np.logical_or(open_, blocks, out=open_)
+
+        compare(np.arange(bound.shape[1]) == bound.argmax(axis=1)[:, None])
+        found = np.where(open_[:, :, None], by_block, -1).reshape(len(vectors), -1)
+        least = np.partition(found, -min(self.neighbours, size), axis=1)[:, -min(self.neighbours, size)]
+        compare((bound >= least[:, None] - 1e-4) & ~open_)
+        by_block[~open_] = -1
+        return sims
+
+    def nearest(self, sims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Entries and similarities of the nearest examples, best first; ties
         go to the entry whose first example has the smaller id."""
-        often = self.common[terms] >= 0
-        sims = self._sums(terms[~often], weights[~often])
-        entries = np.arange(len(sims))
-        if often.any():
-            query = np.zeros(len(self.words), np.float32)
-            query[terms] = weights
-
-            def exact(rows: np.ndarray) -> np.ndarray:
-                size = self.row_start[rows + 1] - self.row_start[rows]
-                at = _ranges(self.row_start[rows], size)
-                return np.bincount(np.repeat(np.arange(len(rows)), size), query[self.terms[at]] * self.weights[at], len(rows))
-
-            bound = sims + np.repeat(weights[often] @ self.heads[self.common[terms[often]]], BLOCK)[:len(sims)]
-            if len(sims) > self.neighbours:
-                first = np.argpartition(-bound, self.neighbours)[:self.neighbours]
-                entries = np.flatnonzero(bound >= exact(first).min() - 1e-5)
-            # For many entries the posting lists are the shorter way.
-            listed = (self.start[terms[often] + 1] - self.start[terms[often]]).sum()
-            if (self.row_start[entries + 1] - self.row_start[entries]).sum() < listed:
-                sims = exact(entries)
-            else:
-                sims = (sims + self._sums(terms[often], weights[often]))[entries]
-        sims = np.round(sims, 5)
-        best = np.lexsort((self.example[entries], -sims))[:self.neighbours]
-        best = best[sims[best] > 0]
-        return entries[best], sims[best]
-
-    def vote(self, keys: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Uncalibrated share of toxic votes, and the examples behind it.  A
-        text without any known word gets the share among texts without words."""
-        terms, weights = self.vector(keys, counts)
-        if not len(terms):
-            return self.prior, []
-        entries, sims = self.nearest(terms, weights)
-        weight = 1 / (1.02 - np.minimum(sims, 1))
-        votes = np.minimum(self.total[entries], self.neighbours) * weight
-        share = self.toxic[entries] / np.maximum(self.total[entries], 1)
-        return float((votes @ share + self.prior) / (votes.sum() + 1)), [int(x) for x in self.example[entries[:5]]]
+        sims = sims[:len(self.total)]
+        k = min(self.neighbours, len(sims))
+        entries = np.flatnonzero(sims >= np.partition(sims, -k)[-k] - 2e-5)
+        close = np.round(sims[entries].astype(float), 5)
+        best = np.lexsort((self.example[entries], -close))[:k]
+        best = best[close[best] > 0]
+        return entries[best], close[best]
+
+    def votes(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """For the (words, counts) of each text the uncalibrated share of toxic
+        votes, and the examples behind it.  A text without any known word gets
+        the share among texts without words."""
+        out: list[tuple[float, list[int]]] = [(self.prior, [])] * len(texts)
+        vectors = [self.vector(*text) for text in texts]
+        known = [k for k, (terms, _) in enumerate(vectors) if len(terms)]
+        for low in range(0, len(known), BATCH):
+            rows = known[low:low + BATCH]
+            for k, sims in zip(rows, self.similarities([vectors[k] for k in rows]), strict=True):
+                entries, close = self.nearest(sims)
+                weight = 1 / (1.02 - np.minimum(close, 1))
+                votes = np.minimum(self.total[entries], self.neighbours) * weight
+                share = self.toxic[entries] / np.maximum(self.total[entries], 1)
+                out[k] = float((votes @ share + self.prior) / (votes.sum() + 1)), [int(x) for x in self.example[entries[:5]]]
+        return out
 
     def calibrated(self, share: float) -> float:
         slope, shift = self.curve
@@ -201,7 +232,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sampl
     index = ExampleIndex(words, worth, [e[0] for e in data], *[np.array([e[k] for e in data], kind) for k, kind in
                          ((1, float), (2, float), (3, np.int64))], neighbours, float((plain.sum() + 0.1) / (len(plain) + 1)))
     if unseen.any():
-        index.curve = _fit_curve(np.array([index.vote(*v)[0] for v, out in zip(vectors, unseen, strict=True) if out]), y[unseen])
+        shares = [share for share, _ in index.votes([v for v, out in zip(vectors, unseen, strict=True) if out])]
+        index.curve = _fit_curve(np.array(shares), y[unseen])
     return index
 
 
@@ -212,7 +244,7 @@ def toxicity(index: ExampleIndex, text: Column) -> Column:
 
     @F.pandas_udf("score double, evidence array<bigint>")
     def score(column: pd.Series) -> pd.DataFrame:
-        votes = [shared.vote(*word_counts(text or "")) for text in column]
+        votes = shared.votes([word_counts(text or "") for text in column])
         return pd.DataFrame([(shared.calibrated(share), evidence) for share, evidence in votes], columns=["score", "evidence"])
 
     return score(text)

@@ -168,15 +168,18 @@ def test_toxicity_compares_all_words(spark):
     index = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     known = set(index.example.tolist())
     dense = np.zeros((len(index.total), len(index.words)))
-    dense[np.repeat(np.arange(len(dense)), np.diff(index.row_start)), index.terms] = index.weights
+    dense[index.entries, np.repeat(np.arange(len(index.words)), np.diff(index.start))] = index.postings
+    counted = [toxicity.word_counts(text) for _, text, _ in rows]
+    vectors = [index.vector(*found) for found in counted]
     scores = {0: [], 1: []}
-    for doc, text, label in rows:
-        terms, weights = index.vector(*toxicity.word_counts(text))
-        entries, sims = index.nearest(terms, weights)
+    assert (index.common >= 0).any()
+    for (doc, _, label), (terms, weights), found, (share, _) in zip(
+            rows, vectors, index.similarities(vectors), index.votes(counted), strict=True):
+        entries, sims = index.nearest(found)
         assert np.allclose(sims, np.sort(dense[:, terms] @ weights)[::-1][:15], atol=2e-5)
         if doc in known:
             assert index.example[entries[0]] == doc
-            scores[label].append(index.vote(*toxicity.word_counts(text))[0])
+            scores[label].append(share)
     assert min(scores[1]) > max(scores[0])
 
 
