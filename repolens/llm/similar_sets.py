@@ -163,16 +163,17 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     real = sets.where("n_shingles > 0 and doc_id is not null")
     classes = save(real.groupBy("low", "high").agg(F.min("doc_id").alias("class"), F.max("n_shingles").alias("size")),
                    "set-classes")
+    bit = F.col("signature").bitwiseAND(F.lit(1))
     signed = (real.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.explode("signatures").alias("signature"), "doc_id", "spare"))
+              .select(F.explode("signatures").alias("signature"), "doc_id", "spare")
+              .select("signature", "doc_id", F.get("spare", bit.cast("int")).alias("spare")))
     shared = save(signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
                   .where("x < y").select("signature", "n"), "shared-signatures")
-    bit = F.col("signature").bitwiseAND(F.lit(1))
     own = Window.partitionBy("doc_id", bit)
     rare = save(signed.join(shared, "signature")
                 .withColumn("place", F.row_number().over(own.orderBy("n", "signature")))
                 .withColumn("common", F.count("*").over(own))
-                .where(F.col("place") <= F.get("spare", bit.cast("int")) + F.col("common"))
+                .where(F.col("place") <= F.col("spare") + F.col("common"))
                 .select("signature", "doc_id").distinct(), "rare-signatures")
     leaders = (rare.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
                .where("leader < last").select("signature", "leader"))
