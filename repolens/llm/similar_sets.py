@@ -93,7 +93,7 @@ def _described(words: int, percent: int):
     def rows(parts_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_:
             ids, at = part.column(0), 0
-            for texts in batches(part.column(1).to_pylist()):
+            for texts in batches(text.as_py() for text in part.column(1)):
                 own, at = ids.slice(at, len(texts)), at + len(texts)
                 data, starts, ends, first = word_bounds(texts, lower=True)
                 ranges = ByteRanges(data)

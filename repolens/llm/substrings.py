@@ -34,7 +34,7 @@ def _runs(window: int):
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             ids, at = part.column(0).to_numpy(zero_copy_only=False), 0
-            for texts in batches(part.column(1).to_pylist()):
+            for texts in batches(text.as_py() for text in part.column(1)):
                 own, at = ids[at:at + len(texts)], at + len(texts)
                 data, starts, ends, first = word_bounds(texts)
                 counts = np.diff(first)
@@ -68,7 +68,7 @@ def _strings(part: pa.RecordBatch, window: int):
     word, bucket, fingerprint and string.  Runs of large buckets fall into single
     windows, each with a bucket of its own."""
     ids, runs, at = part.column(0).to_numpy(zero_copy_only=False), part.column(2), 0
-    for texts in batches(part.column(1).to_pylist()):
+    for texts in batches(text.as_py() for text in part.column(1)):
         own, some, at = ids[at:at + len(texts)], runs.slice(at, len(texts)), at + len(texts)
         text = np.repeat(np.arange(len(texts)), some.value_lengths().to_numpy(zero_copy_only=False))
         place, size, bucket, large = (column.to_numpy(zero_copy_only=False) for column in some.flatten().flatten())

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.texts import held_out, labelled_sample, slices
+from repolens.llm.texts import batches, held_out, labelled_sample, slices
 from repolens.storage import save
 
 _WORD = re.compile(r"[^\W_]+")
@@ -244,7 +244,7 @@ def toxicity(index: ExampleIndex, text: Column) -> Column:
 
     @F.pandas_udf("score double, evidence array<bigint>")
     def score(column: pd.Series) -> pd.DataFrame:
-        votes = shared.votes([word_counts(text or "") for text in column])
+        votes = [vote for texts in batches(column) for vote in shared.votes([word_counts(text) for text in texts])]
         return pd.DataFrame([(shared.calibrated(share), evidence) for share, evidence in votes], columns=["score", "evidence"])
 
     return score(text)
