@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -183,6 +184,45 @@ def test_toxicity_compares_all_words(spark):
     assert min(scores[1]) > max(scores[0])
 
 
+def plain_kneser_ney(texts, discount=0.75):
+    """Probability of a letter after up to three others, by the textbook formula."""
+    levels = {4: Counter(gram for text in texts for gram in letter_runs(text))}
+    for n in (3, 2, 1):
+        levels[n] = Counter(gram[1:] for gram in levels[n + 1])
+
+    def probability(gram):
+        if not gram:
+            return 2.0**-16
+        after = [k for other, k in levels[len(gram)].items() if other[:-1] == gram[:-1]]
+        if not after:
+            return probability(gram[1:])
+        own = max(levels[len(gram)][gram] - discount, 0)
+        return (own + discount * len(after) * probability(gram[1:])) / sum(after)
+    return probability
+
+
+def letter_runs(text):
+    """Four characters up to each letter and each word end."""
+    words = "".join(c.lower() if c.isalpha() else " " for c in text).split()
+    padded = "   " + " ".join(words) + " "
+    return [padded[k - 3:k + 1] for k in range(3, len(padded))] if words else []
+
+
+def test_language_models_equal_plain_kneser_ney(spark):
+    """Letters far apart in Unicode stay apart, also outside the basic plane."""
+    texts = {"aa": ["the cat sat on the mat", "that hat"], "bb": ["b\u8056 \u8056b b", "\u8056\u8056 bb"], "cc": ["\uac00\uac01 \u4e00"]}
+    rows = [(text, lang) for lang, own in texts.items() for text in own for _ in range(3)]
+    models = languages.fit_languages(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
+    assert models.names == ["aa", "bb", "cc"]
+    wanted = ["the bat", "b\u8056", "\uac01", "Zebra, THE cat!"]
+    for row, text in zip(models.entropies(wanted), wanted, strict=True):
+        for found, own in zip(row, texts.values(), strict=True):
+            p = plain_kneser_ney(own * 3)
+            assert found == pytest.approx(np.mean([-np.log(p(gram)) for gram in letter_runs(text)]), rel=1e-5)
+    assert np.isnan(models.entropies(["12 !", ""])).all()
+    assert languages.symbols("a\U00020000\U0001F600").tolist() == [ord("a"), 0xD840, 0xDC00, 0]
+
+
 def test_classifiers_without_examples_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
