@@ -65,46 +65,62 @@ class ChunkEncoder:
 
     The tokenizer never joins across white space, so equal runs of other
     characters are encoded once for a group of texts: Latin words and
-    punctuation by tables, the rest by the tokenizer itself."""
+    punctuation by tables, the rest by the tokenizer itself.  The first ``KEPT``
+    different runs are remembered for later groups."""
+
+    KEPT = 1 << 19
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.tables = Tokenizer.from_file(path), word_tables(path)
         self.tokenizer.encode_special_tokens = True
+        self.places: dict[str, int] = {}
+        self.tokens, self.counts = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
-    def _group(self, texts: list[str]) -> list[bytes]:
-        chunks, ends = [], []
-        for text in texts:
-            # Case folds one to one in Latin-1, so it can be folded before words are compared.
-            chunks += _CHUNK.findall(text.lower() if _LATIN.fullmatch(text) else text)
-            ends.append(len(chunks))
-        distinct = dict.fromkeys(chunks)
+    def _runs(self, distinct: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Different runs in an order of their own, their ids side by side, and
+        how many each has."""
         words = [chunk for chunk in distinct if chunk.isascii() and chunk.isalpha() and chunk.islower() and len(chunk) <= 100]
         pieces = dict(zip(["", *words], range(len(words) + 1), strict=True))
         rest = [chunk for chunk in distinct if chunk not in pieces]
         parts, others = [], []
-        for k, chunk in enumerate(rest, len(words)):
+        for k, chunk in enumerate(rest):
             plain = _PLAIN.fullmatch(chunk)
             if plain is None:
                 others.append(k)
             for part in plain.groups() if plain else ("", "", ""):
                 parts.append(pieces.setdefault(part.lower(), len(pieces)))
         tokens, starts, counts = self.tables.encode_all([piece.encode() for piece in pieces], last_symbol=256)
-        own = [e.ids for e in self.tokenizer.encode_batch_fast([rest[k - len(words)] for k in others], add_special_tokens=False)]
+        own = [e.ids for e in self.tokenizer.encode_batch_fast([rest[k] for k in others], add_special_tokens=False)]
         sizes = np.fromiter(map(len, own), np.int64, len(own))
-        table = np.zeros((len(distinct), 3), np.int64)
-        table[:len(words), 0] = np.arange(1, len(words) + 1)
-        table[len(words):] = np.array(parts, np.int64).reshape(-1, 3)
+        table = np.array(parts, np.int64).reshape(-1, 3)
         table[others, 0] = len(pieces) + np.arange(len(others))
         starts = np.concatenate([starts, len(tokens) + np.cumsum(sizes) - sizes])
         counts = np.concatenate([counts, sizes])
         tokens = np.concatenate([tokens, np.fromiter(chain.from_iterable(own), np.int64, sizes.sum())]).astype("<u4")
-        # The ids of each distinct run side by side, then those of all runs in order.
-        tokens, counts = gathered(tokens, starts[table.ravel()], counts[table.ravel()]), counts[table].sum(axis=1)
+        order = np.concatenate([np.arange(1, len(words) + 1), table.ravel()])
+        return ([*words, *rest], gathered(tokens, starts[order], counts[order]),
+                np.concatenate([counts[1:len(words) + 1], counts[table].sum(axis=1)]))
+
+    def _group(self, texts: list[str]) -> list[bytes]:
+        chunks, ends = [], []
+        for text in texts:
+            # Case folds one to one in Latin-1, so it can be folded before words are compared.
+            chunks += _CHUNK.findall(text.lower() if _LATIN.fullmatch(text) else text)
+            ends.append(len(chunks))
+        places = self.places
+        fresh = [chunk for chunk in dict.fromkeys(chunks) if chunk not in places]
+        fresh, tokens, counts = self._runs(fresh)
+        tokens, counts = np.concatenate([self.tokens, tokens]), np.concatenate([self.counts, counts])
+        places.update(zip(fresh, range(len(places), len(counts)), strict=True))
+        order = np.fromiter(map(places.__getitem__, chunks), np.int64, len(chunks))
+        if len(places) <= self.KEPT:
+            self.tokens, self.counts = tokens, counts
+        else:
+            for chunk in fresh:
+                del places[chunk]
         starts = np.cumsum(counts) - counts
-        index = dict(zip(chain(words, rest), range(len(distinct)), strict=True))
-        order = np.fromiter(map(index.__getitem__, chunks), np.int64, len(chunks))
         bounds = np.concatenate([[0], np.cumsum(counts[order])])[[0, *ends]].tolist()
         flat = gathered(tokens, starts[order], counts[order])
         return [flat[low:high].tobytes() for low, high in zip(bounds, bounds[1:], strict=False)]
