@@ -104,16 +104,16 @@ def fuzzy_expansion(vocabulary: DataFrame, query_terms: DataFrame) -> DataFrame:
 
     Only vocabulary terms whose length is within one of a query term's length
     are expanded into deletion keys; the keys then meet on an equi-join and
-    candidates are verified exactly.  The query side is bounded by the request
-    texts and is broadcast."""
+    candidates are verified exactly.  The keys of the query side grow with the
+    requests, so Spark chooses that join by its measured size."""
     qlens = (query_terms.select("field", F.length("query_term").alias("qlen")).distinct()
              .select("field", F.explode(F.array(F.col("qlen") - 1, F.col("qlen"), F.col("qlen") + 1)).alias("len"))
              .distinct())
-    candidates = vocabulary.join(F.broadcast(qlens), ["field", "len"])
+    candidates = vocabulary.join(F.broadcast(qlens), ["field", "len"])  # one row per field and length
     vkeys = candidates.select("field", "term", F.explode(deletion_keys("term")).alias("key"))
     qkeys = query_terms.select("request_id", "field", "query_term",
                                F.explode(deletion_keys("query_term")).alias("key"))
-    pairs = vkeys.join(F.broadcast(qkeys), ["field", "key"]).select(
+    pairs = vkeys.join(qkeys, ["field", "key"]).select(
         "request_id", "field", "query_term", "term").distinct()
     return (pairs.where(within_one_edit("query_term", "term"))
             .withColumn("edits", F.when(F.col("query_term") == F.col("term"), 0).otherwise(1)))
@@ -155,7 +155,7 @@ def qualifying_commits(d: dict, m: DataFrame, requests: DataFrame) -> DataFrame:
     (request_id, repository_id, push_id, commit_id, author_email, score)."""
     commits = d["commits"].select("commit_id", "repository_id", "push_id", "author_email")
     rows = matches(m, "commits", "commit_id").join(commits, "commit_id")
-    rows = rows.join(F.broadcast(like_patterns(requests)), "request_id")  # one row per request
+    rows = rows.join(like_patterns(requests), "request_id")
     return rows.where(email_ok()).select("request_id", "repository_id", "push_id", "commit_id", "author_email",
                                          "score")
 
@@ -205,12 +205,12 @@ def pull_request_parts(d: dict, m: DataFrame) -> DataFrame:
 
 def gate_hits(gate: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, repository_id) for repositories passing each request's
-    issue-number gate.  Requests are few and broadcast; the output is the hit
-    list itself."""
-    r = F.broadcast(requests.select("request_id", "min_issue_number", "gate_inclusive"))
+    issue-number gate.  ``gate`` has one row for each document, of which there are
+    a fixed number, so it is broadcast; the output is the hit list itself."""
+    r = requests.select("request_id", "min_issue_number", "gate_inclusive")
     cond = F.when(r["gate_inclusive"], gate["max_issue_number"] >= r["min_issue_number"]).otherwise(
         gate["max_issue_number"] > r["min_issue_number"])
-    return gate.join(r, cond).select("request_id", "repository_id")
+    return r.join(F.broadcast(gate), cond).select("request_id", "repository_id")
 
 
 def search(d: dict, gate: DataFrame, m: DataFrame, requests: DataFrame) -> dict:
@@ -245,7 +245,7 @@ def top_hits(hits: DataFrame, requests: DataFrame) -> DataFrame:
     tied = hits.withColumn("_lower", lower.cast("int")).withColumn("_level", F.sum("_lower").over(
         by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     best = Window.partitionBy("request_id").orderBy("_level", "repository_id")
-    sizes = F.broadcast(requests.select("request_id", "size"))
+    sizes = requests.select("request_id", "size")
     ranked = tied.withColumn("rank", F.row_number().over(best).cast("int")).join(sizes, "request_id")
     return ranked.where(F.col("rank") <= F.col("size")).select("request_id", "rank", "repository_id", "score")
 
@@ -253,7 +253,7 @@ def top_hits(hits: DataFrame, requests: DataFrame) -> DataFrame:
 def inner_hits(d: dict, parts: dict, m: DataFrame, top: DataFrame, requests: DataFrame) -> DataFrame:
     """For each top hit, the best ``inner_size`` children per nested path and
     parent (score descending, then child id)."""
-    sizes = F.broadcast(requests.select("request_id", "inner_size"))
+    sizes = requests.select("request_id", "inner_size")
     top_repos = top.select("request_id", "repository_id")
 
     def best(df, path):
