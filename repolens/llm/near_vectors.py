@@ -134,8 +134,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             held = pd.concat([held, part], ignore_index=True) if len(held) else part
             change = (held[keys] != held[keys].shift()).any(axis=1).to_numpy()
             starts = np.flatnonzero(change)
-            yield from solve(held.iloc[:starts[-1]], starts[:-1])
-            held = held.iloc[starts[-1]:]
+            if len(starts) > 1:  # the last group may go on in the next part
+                yield from solve(held.iloc[:starts[-1]], starts[:-1])
+                held = held.iloc[starts[-1]:]
         if len(held):
             yield from solve(held, np.array([0]))
 

@@ -30,6 +30,19 @@ def test_near_duplicates(spark, rows):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(300, 304))
 
 
+def test_buckets_that_span_several_batches(spark):
+    x = 1 + np.random.default_rng(5).normal(size=(20, 16)) * 0.01
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        found = near_vectors.near_duplicate_vectors(table).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(tuple(r) for r in found) == [(k, 19, 0, k == 0) for k in range(20)]
+
+
 def test_top_products(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = top_vectors.top_products(table.where("vec_id % 10 = 0"), table, query_block=8, data_block=100).collect()
