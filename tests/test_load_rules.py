@@ -6,7 +6,9 @@ import json
 
 import pytest
 from events import archive_frame, issue, line, push
+from pyspark.sql import functions as F
 
+from repolens.operators import extract
 from repolens.plans import documents, ingest
 
 @pytest.fixture
@@ -93,3 +95,18 @@ def test_cap_keeps_newest_commits_after_empty_pushes(spark, scratch_dir):
     assert [r.commit_id for r in kept] == [5]
     kept = documents.document_tables(spark, scratch_dir, n=1, k=6)["capped"].collect()
     assert sorted(r.commit_id for r in kept) == [3, 4, 5]
+
+
+def test_numbering_is_shared_by_several_tasks(spark):
+    """A table of many commits isn't sorted in one task, and its ids have no gaps."""
+    rows = spark.range(60_000).select(F.col("id").alias("seq"), F.lit(0).alias("pos"), *[
+        F.col("id").cast("string").alias(c) for c in ("push_id", "author_name", "author_email", "message", "sha")])
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        found = extract.number_commits(rows).groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("n"), F.count_if(F.col("id") == F.col("push_id").cast("long") + 1).alias("right")).collect()
+    finally:
+        spark.conf.unset(key)
+    assert len(found) > 1
+    assert sum(r.n for r in found) == sum(r.right for r in found) == 60_000
