@@ -9,6 +9,7 @@ from statistics import mean
 import pytest
 from events import archive_frame, issue, line
 
+from repolens.operators import terms
 from repolens.plans import search
 
 FILE = "2023-08-01-9-000.json.gz"
@@ -202,3 +203,18 @@ def test_histograms_fill_gaps(spark, archive):
         ("pull_requests_by_month", "2023-03-01", 1), ("pull_requests_by_month", "2023-04-01", 1),
         ("pushes_by_day", "2023-08-01", 1), ("releases_by_month", "2023-08-01", 1)]
     assert search.issues_by_year(spark, archive, text="zzzz").count() == 0
+
+
+def test_terms_are_counted_where_their_text_lies(spark, capsys):
+    """Only texts are shuffled for the index, not the many terms made of them."""
+    values = spark.createDataFrame([("a", 1, "few bugs few"), ("a", 2, "the"), ("b", 1, "bug")], "field string, entity_id long, text string")
+    found = terms.postings(values.repartition(3, "field", "entity_id"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+    assert sorted(tuple(r)[:5] for r in found.collect()) == [
+        ("a", 1, "bug", 1, 3), ("a", 1, "few", 2, 3), ("a.shingles", 1, "bugs", 1, 5), ("a.shingles", 1, "bugs few", 1, 5),
+        ("a.shingles", 1, "few", 2, 5), ("a.shingles", 1, "few bugs", 1, 5), ("a.shingles", 2, "the", 1, 1),
+        ("b", 1, "bug", 1, 1), ("b.shingles", 1, "bug", 1, 1)]
+    assert {(r.field, r.term): (r.df, r.n_docs, r.avg_len) for r in terms.term_statistics(found).where("term = 'few'").collect()} == {
+        ("a", "few"): (1, 1, 3.0), ("a.shingles", "few"): (1, 2, 3.0)}
