@@ -4,12 +4,14 @@ All events, accounts and texts below are made up for the test."""
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean
 
 import pytest
 from events import archive_frame, issue, line
 
 from repolens.operators import terms
+from repolens.operators.search import fuzzy_expansion
 from repolens.plans import search
 
 FILE = "2023-08-01-9-000.json.gz"
@@ -218,3 +220,21 @@ def test_terms_are_counted_where_their_text_lies(spark, capsys):
         ("b", 1, "bug", 1, 1), ("b.shingles", 1, "bug", 1, 1)]
     assert {(r.field, r.term): (r.df, r.n_docs, r.avg_len) for r in terms.term_statistics(found).where("term = 'few'").collect()} == {
         ("a", "few"): (1, 1, 3.0), ("a.shingles", "few"): (1, 2, 3.0)}
+
+
+def test_fuzzy_expansion_equals_a_full_comparison(spark):
+    """Every made-up word of up to five letters, against all words within one edit."""
+    words = ["".join(w) for n in range(1, 6) for w in product("ab", repeat=n)] + ["few bugs", "fwe bugs", "few bgus", "ew bugs", "few bugss"]
+    asked = ["a", "ab", "abb", "abab", "aabba", "few bugs"]
+
+    def near(a, b):
+        swaps = {a[:i] + a[i + 1] + a[i] + a[i + 2:] for i in range(len(a) - 1)}
+        cuts = [{w[:i] + w[i + 1:] for i in range(len(w))} for w in (a, b)]
+        changed = len(a) == len(b) and sum(x != y for x, y in zip(a, b, strict=True)) <= 1
+        return changed or b in swaps or b in cuts[0] or a in cuts[1]
+
+    vocabulary = spark.createDataFrame([("f", w, len(w)) for w in words], "field string, term string, len int")
+    queries = spark.createDataFrame([(1, "f", w) for w in asked], "request_id long, field string, query_term string")
+    found = fuzzy_expansion(vocabulary, queries).collect()
+    assert sorted((r.query_term, r.term, r.edits) for r in found) == sorted(
+        (a, b, int(a != b)) for a in asked for b in words if near(a, b))
