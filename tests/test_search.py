@@ -11,7 +11,7 @@ import pytest
 from events import archive_frame, issue, line
 
 from repolens.operators import terms
-from repolens.operators.search import fuzzy_expansion
+from repolens.operators.search import fuzzy_expansion, qualifying_commits
 from repolens.plans import search
 
 FILE = "2023-08-01-9-000.json.gz"
@@ -238,3 +238,18 @@ def test_fuzzy_expansion_equals_a_full_comparison(spark):
     found = fuzzy_expansion(vocabulary, queries).collect()
     assert sorted((r.query_term, r.term, r.edits) for r in found) == sorted(
         (a, b, int(a != b)) for a in asked for b in words if near(a, b))
+
+
+def test_an_address_is_compared_once_with_each_glob(spark, capsys):
+    """The addresses are made up for the test."""
+    mails = {1: "a@x.com", 2: "a@x.com", 3: "b@x.org", 4: None}
+    commits = spark.createDataFrame([(k, 1, 1, mail) for k, mail in mails.items()],
+                                    "commit_id long, repository_id long, push_id long, author_email string")
+    scores = spark.createDataFrame([(r, "commits", k, 1.0) for r in (1, 2, 3) for k in mails],
+                                   "request_id long, path string, entity_id long, score double")
+    requests = spark.createDataFrame([(1, "*.com"), (2, None), (3, "*.net")], "request_id long, email_glob string")
+    found = qualifying_commits({"commits": commits}, scores, requests)
+    found.explain("formatted")
+    conditions = [row for row in capsys.readouterr().out.splitlines() if row.startswith("Condition")]
+    assert conditions and not any("LIKE" in row for row in conditions)
+    assert sorted((r.request_id, r.commit_id) for r in found.collect()) == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (2, 4)]
