@@ -1,25 +1,23 @@
-"""Jaccard join of word n-gram sets by partition-and-enumerate signatures.
-
-Two sets whose Jaccard similarity reaches the threshold differ in at most k
-shingles, where k follows from their size band.  The shingle domain is cut into
-more than k / 2 parts, so some parts differ in at most one shingle; each part is
-cut in two, and one of its halves then agrees.  Every half is one signature, so
-sufficiently similar sets share at least one.  In fact at most k of a set's
-signatures are missing in the other, so its k + 1 rarest suffice, and a set with
-more than k signatures of its own has no partner.  Sets that share one of these
-signatures are candidates, and candidates are verified on their texts.
+"""Jaccard join of word n-gram sets: minimum signatures, then rarest shingles.
+
+Each set is described by groups of minimum hashes.  Similar sets share at least
+one group but for odds of about 1e-9, and most other sets share none.  Sets that
+share a group are first compared with one central set each.  Where that leaves a
+group in several components, its sets are compared by their shingles in one common
+order, rarest first: sets that reach the threshold have an early shingle in common.
+Copies of one text with different edits don't, so they never become all their
+pairs.  Whatever is found is verified on the texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.llm.components import connected_components
@@ -28,92 +26,74 @@ from repolens.llm.texts import batches
 from repolens.storage import save
 
 
-@lru_cache(maxsize=1 << 10)
-def band_top(band: int, percent: int) -> int:
-    """Largest set size in a band.  Similar sets lie in one band or in
-    neighbouring ones."""
-    low = 1 if band == 0 else band_top(band - 1, percent) + 1
-    return low * 100 // percent
-
-
-@lru_cache(maxsize=1 << 16)
-def size_band(size: int, percent: int) -> int:
-    band = 0
-    while size > band_top(band, percent):
-        band += 1
-    return band
-
-
-def most_different(high: int, percent: int) -> int:
-    """How many shingles similar sets can differ in when the smaller one lies in
-    the band up to ``high``."""
-    return (high + high * 100 // percent) * (100 - percent) // (100 + percent)
-
-
-@lru_cache(maxsize=1 << 12)
-def halves(high: int, percent: int) -> int:
-    """Number of halves for pairs with the smaller set in the band up to ``high``.
-
-    More than :func:`most_different` halves always leave one that agrees.
-    Empty halves say nothing and are left out, so there are enough halves for a
-    pair at the threshold to share one with content but for odds of about 1e-9
-    (1e-5 for sets of five shingles)."""
-    differ = most_different(high, percent)
-    if high <= 40:
-        return 4 * differ + 12
-    count = 2 * (differ // 2 + 1)
-    while count * math.log1p(-math.exp(-differ / count) * -math.expm1(-0.8 * high / count)) > -20.7:
-        count += 2
-    return count
-
-
-def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
-    """Signatures of one set of 64-bit shingles, for partners in its own size
-    band and the next, and in the band before.  The last bit is that of the
-    smaller band.  With them, for either bit: k + 1 less the number of its
-    signatures."""
-    band = size_band(len(shingles), percent)
-    out, spare = [], [0, 0]
-    spread = mixed(shingles)
-    for at in range(max(band - 1, 0), band + 1):
-        count = halves(band_top(at, percent), percent)
-        cell = (shingles % np.uint64(count)).astype(np.int64)
-        sums = np.zeros(count, np.uint64)
-        np.add.at(sums, cell, spread)
-        full = np.flatnonzero(np.bincount(cell, minlength=count))
-        found = mixed(sums[full] ^ mixed(full.astype(np.uint64) + np.uint64((at + 1) << 32)))
-        out.append(found & ~np.uint64(1) | np.uint64(at & 1))
-        spare[at & 1] = most_different(band_top(at, percent), percent) + 1 - len(full)
-    return np.concatenate(out), spare
+def signature_shape(percent: int) -> tuple[int, int]:
+    """How many signatures a set has, and of how many minimum hashes each: sets
+    at the threshold share none with odds of 1e-9."""
+    alike = min(percent / 100, 0.999)
+    width = max(1, min(6, int(math.log(0.4) / math.log(alike))))
+    return math.ceil(math.log(1e-9) / math.log1p(-alike**width)), width
+
+
+def minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The smallest value of a set under each of several hash functions."""
+    values, found = (shingles >> np.uint64(32)).astype(np.uint32), np.full(len(factors), 0xFFFFFFFF, np.uint32)
+    for low in range(0, len(values), 2048):
+        hashed = np.multiply.outer(factors, values[low:low + 2048])
+        hashed += offsets[:, None]
+        np.minimum(found, hashed.min(axis=1), out=found)
+    return found
+
+
+def _shingles(parts: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids of documents and the 64-bit hashes of their distinct shingles."""
+    for part in parts:
+        ids, at = part.column(0), 0
+        for texts in batches(text.as_py() for text in part.column(1)):
+            own, at = ids.slice(at, len(texts)), at + len(texts)
+            data, starts, ends, first = word_bounds(texts, lower=True)
+            ranges, found = ByteRanges(data), []
+            for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+                last = max(min(a + words, b), a)  # fewer words: one shingle
+                tail = ends[last - 1:b] if b > a else ends[:0]
+                found.append(np.unique(ranges.of(starts[a:a + len(tail)], tail)))
+            yield own.cast(pa.int64()), found
 
 
 def _described(words: int, percent: int):
     """Map documents to the size, a 128-bit digest and the signatures of their
     shingle sets."""
-    def rows(parts_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts_:
-            ids, at = part.column(0), 0
-            for texts in batches(text.as_py() for text in part.column(1)):
-                own, at = ids.slice(at, len(texts)), at + len(texts)
-                data, starts, ends, first = word_bounds(texts, lower=True)
-                ranges = ByteRanges(data)
-                sizes, low, high, found, spare = [], [], [], [], []
-                for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                    last = max(min(a + words, b), a)  # fewer words: one shingle
-                    tail = ends[last - 1:b] if b > a else ends[:0]
-                    shingles = np.unique(ranges.of(starts[a:a + len(tail)], tail))
-                    sizes.append(len(shingles))
-                    low.append(int(mixed(shingles).sum()) if len(shingles) else 0)
-                    high.append(int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()) if len(shingles) else 0)
-                    own_signatures, left = signatures(shingles, percent) if len(shingles) else (shingles, [0, 0])
-                    found.append(own_signatures)
-                    spare.append(left)
-                offsets = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    own.cast(pa.int64()), pa.array(sizes, pa.int64()),
-                    pa.array(np.array(low, np.uint64).view(np.int64)), pa.array(np.array(high, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64))),
-                    pa.array(spare, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "low", "high", "signatures", "spare"])
+    count, width = signature_shape(percent)
+    rng = np.random.default_rng(11)
+    factors = rng.integers(0, 1 << 32, count * width, np.uint32) | np.uint32(1)
+    offsets = rng.integers(0, 1 << 32, count * width, np.uint32)
+
+    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _shingles(parts, words):
+            sizes = np.array([len(x) for x in sets])
+            full, every = np.flatnonzero(sizes), np.concatenate(sets)
+            digests, begin = np.zeros((2, len(sets)), np.uint64), (np.cumsum(sizes) - sizes)[full]
+            found = np.zeros((len(full), count), np.uint64) + mixed(np.arange(1, count + 1, dtype=np.uint64))
+            if len(full):
+                for digest, salt in zip(digests, (0, 0x5851F42D4C957F2D), strict=True):
+                    digest[full] = np.add.reduceat(mixed(every ^ np.uint64(salt)), begin)
+                least = np.stack([minima(sets[k], factors, offsets) for k in full.tolist()])
+                for k in range(width):
+                    found = mixed(found ^ least[:, k * count:(k + 1) * count])
+            bounds = np.append(0, np.cumsum(sizes > 0) * count).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                ids, pa.array(sizes, pa.int64()), *(pa.array(digest.view(np.int64)) for digest in digests),
+                pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.ravel().view(np.int64)))],
+                ["doc_id", "n_shingles", "low", "high", "signatures"])
+    return rows
+
+
+def _listed(words: int):
+    """Map documents to their shingles."""
+    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _shingles(parts, words):
+            bounds = np.append(0, np.cumsum([len(x) for x in sets])).astype(np.int32)
+            values = pa.array(np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(bounds), values)], ["doc_id", "shingles"])
     return rows
 
 
@@ -153,63 +133,74 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     null text or one without words has none and links with nothing, and neither
     does a null doc_id, which keeps a null component_id.
 
-    Equal sets are one class from the start.  Sets that share a signature are
-    first compared with one candidate each, the smallest; only candidates that
-    are still in different components are compared after that, so a large group
-    of near copies never becomes all its pairs."""
+    Equal sets are one class from the start.  The others that share a signature
+    are compared with the most central set that they share one with; only sets
+    that are still in different components are compared after that, if they have
+    a rare shingle in common."""
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sets = save(source.mapInArrow(_described(words, percent), "doc_id long, n_shingles long, low long, high long, "
-                                  "signatures array<long>, spare array<int>"), "shingle-sets")
+                                  "signatures array<long>"), "shingle-sets")
     real = sets.where("n_shingles > 0 and doc_id is not null")
     classes = save(real.groupBy("low", "high").agg(F.min("doc_id").alias("class"), F.max("n_shingles").alias("size")),
                    "set-classes")
-    bit = F.col("signature").bitwiseAND(F.lit(1))
     signed = (real.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.explode("signatures").alias("signature"), "doc_id", "spare")
-              .select("signature", "doc_id", F.get("spare", bit.cast("int")).alias("spare")))
-    shared = save(signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
-                  .where("x < y").select("signature", "n"), "shared-signatures")
-    own = Window.partitionBy("doc_id", bit)
-    rare = save(signed.join(shared, "signature")
-                .withColumn("place", F.row_number().over(own.orderBy("n", "signature")))
-                .withColumn("common", F.count("*").over(own))
-                .where(F.col("place") <= F.col("spare") + F.col("common"))
-                .select("signature", "doc_id").distinct(), "rare-signatures")
-    leaders = (rare.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-               .where("leader < last").select("signature", "leader"))
-    groups = save(rare.join(leaders, "signature"), "signature-groups")
-
-    sizes = classes.select(F.col("class").alias("doc_id"), "size")
-    closest = (groups.where("leader < doc_id").groupBy("doc_id", "leader").agg(F.count("*").alias("n"))
-               .groupBy("doc_id").agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("a"))
+              .select(F.explode("signatures").alias("signature"), "doc_id").distinct())
+    alike = Window.partitionBy("signature")
+    groups = save(signed.withColumn("n", F.count("*").over(alike)).where("n > 1"), "signature-groups")
+
+    central = groups.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    led = (groups.join(central, "doc_id")
+           .withColumn("leader", F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).over(alike)))
+    closest = (led.select("doc_id", (-F.col("leader.id")).alias("leader"), F.col("leader.weight").alias("weight"))
+               .where("leader != doc_id").groupBy("doc_id", "leader").agg(F.count("*").alias("n"), F.max("weight").alias("weight"))
+               .groupBy("doc_id").agg(F.max_by("leader", F.struct("n", "weight", -F.col("leader"))).alias("a"))
                .select("a", F.col("doc_id").alias("b")))
-    members = groups.select("doc_id").distinct()
-    texts = save(source.dropDuplicates(["doc_id"]).join(members, "doc_id", "left_semi"), "candidate-texts")
+    members = save(groups.select("doc_id").distinct(), "candidates")
+    texts = save(source.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    sizes = classes.select(F.col("class").alias("doc_id"), "size")
     links = _verified(_plausible(closest, sizes, percent), texts, words, percent)
 
-    found = connected_components(links)
-    placed = save(groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-groups")
-    mixed_ones = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                  .where("x < y").select("signature"))
-    open_ = save(placed.join(mixed_ones, "signature"), "open-groups")
-    by_component = open_.select("signature", "component").distinct()
-    met = (by_component.join(by_component.select("signature", F.col("component").alias("other")), "signature")
-           .where("component < other"))
-    pairs = (met.join(open_.withColumnRenamed("doc_id", "a"), ["signature", "component"])
-             .join(open_.select("signature", F.col("component").alias("other"), F.col("doc_id").alias("b")),
-                   ["signature", "other"])
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    rest = _verified(_plausible(pairs, sizes, percent), texts, words, percent)
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = (groups.join(found, "doc_id", "left")
+              .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    apart = (placed.withColumn("x", F.min("component").over(alike)).withColumn("y", F.max("component").over(alike))
+             .where("x < y").select("doc_id", "component").distinct())
+    rest = _verified(_with_rare_shingle(texts, save(apart, "open-sets"), words, percent), texts, words, percent)
     joined = connected_components(links.union(rest)).withColumnRenamed("node", "class")
 
     named = classes.join(joined, "class", "left").select("low", "high", F.coalesce("component", "class").alias("found"))
-    return (sets.drop("signatures", "spare").join(named, ["low", "high"], "left")
+    return (sets.drop("signatures").join(named, ["low", "high"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("found"))
                            .otherwise(F.col("doc_id"))).alias("component_id")))
 
 
+def _with_rare_shingle(texts: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may reach the threshold.
+
+    All sets are read in one order, rarest shingle first.  What stands before the
+    first common shingle of two sets is missing in the other set, and their sizes
+    say how much may be missing on either side."""
+    listed = texts.join(places, "doc_id", "left_semi").mapInArrow(_listed(words), "doc_id long, shingles array<long>")
+    counted = (listed.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+               .withColumn("n", F.count("*").over(Window.partitionBy("shingle"))))
+    early = (counted.withColumn("before", F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle")) - 1)
+             .where(F.col("n") > 1).where(100 * F.col("before") <= (100 - percent) * F.col("size"))
+             .join(places, "doc_id").select("shingle", "doc_id", "size", "before", "component"))
+    early = save(early, "early-shingles")
+
+    def side(name: str) -> DataFrame:
+        return early.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "size", "before", "component")))
+
+    def fits(one: str, other: str) -> Column:
+        differ = F.expr(f"(size_a + size_b) * {100 - percent} div {100 + percent}")
+        return 2 * F.col(f"before_{one}") <= F.col(f"size_{one}") - F.col(f"size_{other}") + differ
+
+    return (side("a").join(side("b"), "shingle")
+            .where("doc_id_a < doc_id_b and component_a != component_b").where(fits("a", "b") & fits("b", "a"))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+
+
 def _plausible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sizes alone allow the similarity."""
     return (pairs.join(sizes.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a")), "a")

@@ -82,6 +82,31 @@ def test_jaccard_components(docs, words, percent):
     assert found == {k: (len(s), label[k]) for k, s in enumerate(sets)}
 
 
+def test_copies_with_different_edits_are_not_all_compared(spark, monkeypatch):
+    """Invented copies of one text: each has other edits, so few of them link."""
+    rng, compared = random.Random(5), []
+    base = [f"w{k}" for k in range(150)]
+    texts = [" ".join(f"e{k}x{i}" if i in edited else w for i, w in enumerate(base))
+             for k in range(120) for edited in [set(rng.sample(range(150), rng.choice([1, 4, 5, 6])))]]
+    verified = similar_sets._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(similar_sets, "_verified", counted)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_sets.jaccard_components(table, 3, 90).collect()}
+    sets, label = [similar_sets.shingle_set(t, 3) for t in texts], list(range(len(texts)))
+    for _ in range(8):
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if 100 * len(one & other) >= 90 * len(one | other):
+                    label[a] = min(label[a], label[b])
+    assert found == dict(enumerate(label))
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_packing_is_gapless_and_complete(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack(packing.token_pieces(docs, path, length=64, ids=True), capacity=64, group=50).toPandas()
