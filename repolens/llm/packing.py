@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -65,10 +65,11 @@ class ChunkEncoder:
 
     The tokenizer never joins across white space, so equal runs of other
     characters are encoded once for a group of texts: Latin words and
-    punctuation by tables, the rest by the tokenizer itself.  The first ``KEPT``
-    different runs are remembered for later groups."""
+    punctuation by tables, the rest by the tokenizer itself.  Up to ``KEPT`` runs
+    that a group has more than once are remembered for later groups; most others
+    never come again and would only fill a worker's memory."""
 
-    KEPT = 1 << 19
+    KEPT = 1 << 17
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -109,25 +110,29 @@ class ChunkEncoder:
             # Case folds one to one in Latin-1, so it can be folded before words are compared.
             chunks += _CHUNK.findall(text.lower() if _LATIN.fullmatch(text) else text)
             ends.append(len(chunks))
-        places = self.places
+        places, known = self.places, len(self.places)
         fresh = [chunk for chunk in dict.fromkeys(chunks) if chunk not in places]
         fresh, tokens, counts = self._runs(fresh)
         tokens, counts = np.concatenate([self.tokens, tokens]), np.concatenate([self.counts, counts])
-        places.update(zip(fresh, range(len(places), len(counts)), strict=True))
+        places.update(zip(fresh, range(known, len(counts)), strict=True))
         order = np.fromiter(map(places.__getitem__, chunks), np.int64, len(chunks))
-        if len(places) <= self.KEPT:
-            self.tokens, self.counts = tokens, counts
-        else:
-            for chunk in fresh:
-                del places[chunk]
         starts = np.cumsum(counts) - counts
         bounds = np.concatenate([[0], np.cumsum(counts[order])])[[0, *ends]].tolist()
         flat = gathered(tokens, starts[order], counts[order])
+
+        often = np.flatnonzero(np.bincount(order, minlength=len(counts))[known:] > 1)[:self.KEPT - known]
+        kept = np.concatenate([np.arange(known), known + often])
+        self.tokens, self.counts = gathered(tokens, starts[kept], counts[kept]), counts[kept]
+        # New copies lie side by side; the old ones are scattered over memory that could not be given back.
+        runs = " ".join([*islice(places, known), *[fresh[k] for k in often.tolist()]])
+        places.clear()
+        del chunks, fresh
+        places.update(zip(runs.split(" ") if len(kept) else [], range(len(kept)), strict=True))
         return [flat[low:high].tobytes() for low, high in zip(bounds, bounds[1:], strict=False)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text (null: none)."""
-        for group in batches(texts, 1 << 22):
+        for group in batches(texts):
             short = iter(self._group([text for text in group if len(text) <= LONG]))
             for text in group:
                 yield next(short) if len(text) <= LONG else b"".join([self._group([part])[0] for part in slices(text)])
@@ -157,6 +162,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int =
                                + ((np.frombuffer(piece, "<u4").astype(np.int32),) if ids else ()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
+        pa.default_memory_pool().release_unused()
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * ids
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * ids

@@ -122,6 +122,16 @@ def test_packing_is_gapless_and_complete(docs):
         assert held.length.sum() <= 64
 
 
+def test_packing_remembers_only_words_that_come_again():
+    encoder = packing.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["few bugs few", " ".join(f"word{k}" for k in range(2000)), "bugs, few", None]
+    first = list(encoder.encode(texts))
+    assert sorted(encoder.places) == ["few"]
+    assert list(encoder.encode(texts)) == first
+    assert [len(np.frombuffer(ids, "<u4")) for ids in first] == [
+        len(encoder.tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts]
+
+
 def test_best_fit_takes_the_tightest_bin_and_closes_the_fullest():
     assert packing.best_fit(np.array([6, 7, 3, 4]), 10, 8)[0].tolist() == [0, 1, 1, 0]
     assert packing.best_fit(np.array([6, 7, 3, 4]), 10, 1)[0].tolist() == [0, 1, 0, 2]
