@@ -208,12 +208,14 @@ def test_histograms_fill_gaps(spark, archive):
 
 
 def test_terms_are_counted_where_their_text_lies(spark, capsys):
-    """Only texts are shuffled for the index, not the many terms made of them."""
+    """Only texts are shuffled for the index, not the many terms made of them, and
+    nothing is sorted."""
     values = spark.createDataFrame([("a", 1, "few bugs few"), ("a", 2, "the"), ("b", 1, "bug")], "field string, entity_id long, text string")
     found = terms.postings(values.repartition(3, "field", "entity_id"))
     found.explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+    assert "Sort" not in plan and "Window" not in plan
     assert sorted(tuple(r)[:5] for r in found.collect()) == [
         ("a", 1, "bug", 1, 3), ("a", 1, "few", 2, 3), ("a.shingles", 1, "bugs", 1, 5), ("a.shingles", 1, "bugs few", 1, 5),
         ("a.shingles", 1, "few", 2, 5), ("a.shingles", 1, "few bugs", 1, 5), ("a.shingles", 2, "the", 1, 1),
