@@ -83,11 +83,11 @@ class ArchiveIngest:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the lines of ``batch``, each of which it has once."""
         if batch_id in self.complete().values():
             return
         part = f"batch-{batch_id}-{uuid.uuid4().hex}"
-        lines = batch.dropDuplicates(["archive_file", "line_no"]).withColumn("seq", _arrival_key())
-        staged = self._put("events", part, parse_events(lines))
+        staged = self._put("events", part, parse_events(batch.withColumn("seq", _arrival_key())))
         valid = staged.where("ok")
 
         def candidates(name: str) -> DataFrame:
@@ -139,7 +139,9 @@ class ArchiveIngest:
 
 
 def land_new_files(archive: DataFrame, landing_dir: str) -> None:
-    """Add the archive files that have not landed yet, one folder each."""
+    """Add the archive files that have not landed yet, one folder each.  Lines that
+    came repeatedly land once: here all lines of a file are together anyway, so
+    that batches need not shuffle their payloads again."""
     try:
         landed = archive.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(landing_dir)
     except AnalysisException as exc:  # nothing has landed before
@@ -148,7 +150,8 @@ def land_new_files(archive: DataFrame, landing_dir: str) -> None:
     else:
         seen = landed.select(F.col("archive_file").alias("_landed")).distinct()
         archive = archive.join(seen, F.col("archive_file").eqNullSafe(F.col("_landed")), "left_anti")
-    archive.repartition("archive_file").write.mode("append").partitionBy("archive_file").parquet(landing_dir)
+    lines = archive.repartition("archive_file").dropDuplicates(["archive_file", "line_no"])
+    lines.write.mode("append").partitionBy("archive_file").parquet(landing_dir)
 
 
 def ingest_archive_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,

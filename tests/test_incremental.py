@@ -10,7 +10,7 @@ from events import archive_frame, issue, line, push
 from repolens.plans import dump, ingest
 from repolens.schemas import TABLE_NAMES
 from repolens.streaming import document_load
-from repolens.streaming.archive_ingest import ArchiveIngest
+from repolens.streaming.archive_ingest import ArchiveIngest, land_new_files
 from repolens.streaming.progress import recorded
 
 
@@ -50,6 +50,17 @@ def test_archive_in_several_loads_and_mixed_order(spark, scratch_dir):
     assert len(ingested.complete()) == 1 and contents(ingested.tables()) == whole
 
 
+def test_repeated_lines_land_once(spark, scratch_dir):
+    archive = archive_frame(spark, hour(3) + hour(4) + hour(3))
+    for _ in range(2):  # the second time nothing is new
+        land_new_files(archive, f"{scratch_dir}/landing")
+        landed = spark.read.parquet(f"{scratch_dir}/landing")
+        assert landed.count() == 8 and landed.select("archive_file", "line_no").distinct().count() == 8
+    ingested = ArchiveIngest(spark, f"{scratch_dir}/tables")
+    ingested.merge_batch(landed, 0)
+    assert ingested.tables()["commits"].count() == 7
+
+
 def test_a_stopped_batch_is_seen_in_no_table(spark, scratch_dir, monkeypatch):
     """Stop after the pushes are written and before the commits are."""
     ingested = ArchiveIngest(spark, scratch_dir)
