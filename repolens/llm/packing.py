@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import json
 import math
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +25,14 @@ from repolens.llm.prefix_tables import PrefixTables, gathered
 from repolens.llm.texts import batches, slices
 from repolens.storage import save
 
-#: White space of the Unicode standard, which the tokenizer drops.
-_CHUNK = re.compile("[^\t-\r \x85\xa0  -     　]+")
-
-
-_MARK = r"[!-&(-/:-@\[-`{-~]{0,64}"
 #: A Latin word with punctuation around it: the tokenizer folds its case and
 #: encodes the three parts separately.
-_PLAIN = re.compile(f"({_MARK})([A-Za-zÀ-ÖØ-öø-ÿ]{{1,100}})({_MARK})")
-_LATIN = re.compile("[\0-ÿ]*")
+_MARK = r"[!-&(-/:-@\[-`{-~]*"
+_PLAIN = rf"\A(?P<before>{_MARK})(?P<word>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<after>{_MARK})\z"
 #: Texts of more characters are encoded in parts.
 LONG = 1 << 20
+#: Characters of texts that are encoded together.
+GROUP = 1 << 21
 
 
 def word_tables(path: str) -> PrefixTables:
@@ -67,72 +64,68 @@ class ChunkEncoder:
     characters are encoded once for a group of texts: Latin words and
     punctuation by tables, the rest by the tokenizer itself.  Up to ``KEPT`` runs
     that a group has more than once are remembered for later groups; most others
-    never come again and would only fill a worker's memory."""
+    never come again.  Runs are split, told apart and remembered as Arrow arrays,
+    so only new ones become Python objects."""
 
-    KEPT = 1 << 17
+    KEPT = 1 << 18
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.tables = Tokenizer.from_file(path), word_tables(path)
         self.tokenizer.encode_special_tokens = True
-        self.places: dict[str, int] = {}
+        self.places = pd.arrays.ArrowExtensionArray(pa.array([], pa.large_string()))
         self.tokens, self.counts = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
-    def _runs(self, distinct: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Different runs in an order of their own, their ids side by side, and
-        how many each has."""
-        words = [chunk for chunk in distinct if chunk.isascii() and chunk.isalpha() and chunk.islower() and len(chunk) <= 100]
-        pieces = dict(zip(["", *words], range(len(words) + 1), strict=True))
-        rest = [chunk for chunk in distinct if chunk not in pieces]
-        parts, others = [], []
-        for k, chunk in enumerate(rest):
-            plain = _PLAIN.fullmatch(chunk)
-            if plain is None:
-                others.append(k)
-            for part in plain.groups() if plain else ("", "", ""):
-                parts.append(pieces.setdefault(part.lower(), len(pieces)))
-        tokens, starts, counts = self.tables.encode_all([piece.encode() for piece in pieces], last_symbol=256)
-        own = [e.ids for e in self.tokenizer.encode_batch_fast([rest[k] for k in others], add_special_tokens=False)]
+    def _runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different runs side by side, and how many each has."""
+        short = pc.if_else(pc.less_equal(pc.binary_length(runs), 100), runs, pa.scalar(None, runs.type))
+        found = pc.extract_regex(short, _PLAIN)
+        plain = found.is_valid()
+        parts = pa.concat_arrays([pc.utf8_lower(part) for part in found.filter(plain).flatten()]).dictionary_encode()
+        pieces = parts.dictionary.cast(pa.large_binary()).to_pylist()
+        tokens, starts, counts = self.tables.encode_all(pieces, last_symbol=256)
+        others = runs.filter(pc.invert(plain)).to_pylist()
+        own = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         sizes = np.fromiter(map(len, own), np.int64, len(own))
-        table = np.array(parts, np.int64).reshape(-1, 3)
-        table[others, 0] = len(pieces) + np.arange(len(others))
-        starts = np.concatenate([starts, len(tokens) + np.cumsum(sizes) - sizes])
-        counts = np.concatenate([counts, sizes])
+        # Each run has three parts; the last entry stands for a part that it doesn't have.
+        starts = np.concatenate([starts, len(tokens) + np.cumsum(sizes) - sizes, [0]])
+        counts = np.concatenate([counts, sizes, [0]])
         tokens = np.concatenate([tokens, np.fromiter(chain.from_iterable(own), np.int64, sizes.sum())]).astype("<u4")
-        order = np.concatenate([np.arange(1, len(words) + 1), table.ravel()])
-        return ([*words, *rest], gathered(tokens, starts[order], counts[order]),
-                np.concatenate([counts[1:len(words) + 1], counts[table].sum(axis=1)]))
+        table, plain = np.full((len(runs), 3), len(counts) - 1), plain.to_numpy(zero_copy_only=False)
+        table[plain] = parts.indices.to_numpy().reshape(3, -1).T
+        table[~plain, 0] = len(pieces) + np.arange(len(own))
+        order = table.ravel()
+        return gathered(tokens, starts[order], counts[order]), counts[table].sum(axis=1)
 
     def _group(self, texts: list[str]) -> list[bytes]:
-        chunks, ends = [], []
-        for text in texts:
-            # Case folds one to one in Latin-1, so it can be folded before words are compared.
-            chunks += _CHUNK.findall(text.lower() if _LATIN.fullmatch(text) else text)
-            ends.append(len(chunks))
-        places, known = self.places, len(self.places)
-        fresh = [chunk for chunk in dict.fromkeys(chunks) if chunk not in places]
-        fresh, tokens, counts = self._runs(fresh)
-        tokens, counts = np.concatenate([self.tokens, tokens]), np.concatenate([self.counts, counts])
-        places.update(zip(fresh, range(known, len(counts)), strict=True))
-        order = np.fromiter(map(places.__getitem__, chunks), np.int64, len(chunks))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        ends, coded = split.offsets.to_numpy(), split.values.dictionary_encode()
+        # ASCII folds one to one, so it can be folded before runs are compared.
+        runs = coded.dictionary
+        folded = pc.if_else(pc.string_is_ascii(runs), pc.ascii_lower(runs), runs).dictionary_encode()
+        order = folded.indices.to_numpy()[coded.indices.to_numpy()]
+        runs, known = folded.dictionary, pa.array(self.places)
+        places = pc.index_in(runs, value_set=known)
+        fresh = runs.filter(places.is_null())
+        tokens, counts = (np.concatenate(both) for both in zip((self.tokens, self.counts), self._runs(fresh), strict=True))
+        places = places.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = len(known) + np.arange(len(fresh))
+        order = places[order]
         starts = np.cumsum(counts) - counts
-        bounds = np.concatenate([[0], np.cumsum(counts[order])])[[0, *ends]].tolist()
+        bounds = np.concatenate([[0], np.cumsum(counts[order])])[ends].tolist()
         flat = gathered(tokens, starts[order], counts[order])
 
-        often = np.flatnonzero(np.bincount(order, minlength=len(counts))[known:] > 1)[:self.KEPT - known]
-        kept = np.concatenate([np.arange(known), known + often])
-        self.tokens, self.counts = gathered(tokens, starts[kept], counts[kept]), counts[kept]
-        # New copies lie side by side; the old ones are scattered over memory that could not be given back.
-        runs = " ".join([*islice(places, known), *[fresh[k] for k in often.tolist()]])
-        places.clear()
-        del chunks, fresh
-        places.update(zip(runs.split(" ") if len(kept) else [], range(len(kept)), strict=True))
+        often = np.flatnonzero(np.bincount(order, minlength=len(counts))[len(known):] > 1)[:self.KEPT - len(known)]
+        if len(often):
+            kept = np.concatenate([np.arange(len(known)), len(known) + often])
+            self.places = pd.arrays.ArrowExtensionArray(pa.concat_arrays([known, fresh.take(pa.array(often))]))
+            self.tokens, self.counts = gathered(tokens, starts[kept], counts[kept]), counts[kept]
         return [flat[low:high].tobytes() for low, high in zip(bounds, bounds[1:], strict=False)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text (null: none)."""
-        for group in batches(texts):
+        for group in batches(texts, GROUP):
             short = iter(self._group([text for text in group if len(text) <= LONG]))
             for text in group:
                 yield next(short) if len(text) <= LONG else b"".join([self._group([part])[0] for part in slices(text)])

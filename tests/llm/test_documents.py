@@ -132,6 +132,15 @@ def test_packing_remembers_only_words_that_come_again():
         len(encoder.tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts]
 
 
+def test_packing_compares_latin_words_without_case_in_any_text():
+    encoder = packing.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["Bugs bugs 🙂", " \x85Ébc\x1cd\u3000E\u0301 (Éb!)  don't " + "x" * 200, ""]
+    found = list(encoder.encode(texts))
+    assert sorted(encoder.places) == ["", "bugs"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_best_fit_takes_the_tightest_bin_and_closes_the_fullest():
     assert packing.best_fit(np.array([6, 7, 3, 4]), 10, 8)[0].tolist() == [0, 1, 1, 0]
     assert packing.best_fit(np.array([6, 7, 3, 4]), 10, 1)[0].tolist() == [0, 1, 0, 2]
