@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.texts import batches, held_out, labelled_sample, slices
@@ -167,12 +167,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", samp
 def quality_score(model: QualityModel, text: Column) -> Column:
     """Probability (0 to 1) that a text is of good quality.  Null texts score
     like empty ones."""
-    shared = model
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
-        found = [shared.scores(group) for group in batches(column)]
-        return pd.Series(np.concatenate(found) if found else [], dtype=float)
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        found = [shared.value.scores(group) for group in batches(text.as_py() for text in column)]
+        return pa.array(np.concatenate(found) if found else [], pa.float64())
 
     return score(text)
 

@@ -227,7 +227,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, respace: bool = True)
     # Other columns travel in a struct, where no name can clash.
     rows = docs.select("doc_id", "text", F.struct(*names).alias("row"))
     joined = (rows.join(repeated_windows(docs, window), "doc_id", "left")
-              .select("row", kept("text", "places").alias("kept")))
+              # Otherwise a filter on its columns would process every text a second time, in further Python workers.
+              .select("row", kept.asNondeterministic()("text", "places").alias("kept")))
     return joined.select(*[F.col("kept.text") if c == "text" else F.col("row")[c].alias(c) for c in names],
                          "kept.n_words", "kept.n_removed")
 

@@ -18,7 +18,8 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.texts import batches, held_out, labelled_sample, slices
@@ -240,12 +241,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sampl
 def toxicity(index: ExampleIndex, text: Column) -> Column:
     """Struct of score (0 to 1) and evidence (ids of the nearest labelled
     examples).  Null texts score like empty ones."""
-    shared = index
-
-    @F.pandas_udf("score double, evidence array<bigint>")
-    def score(column: pd.Series) -> pd.DataFrame:
-        votes = [vote for texts in batches(column) for vote in shared.votes([word_counts(text) for text in texts])]
-        return pd.DataFrame([(shared.calibrated(share), evidence) for share, evidence in votes], columns=["score", "evidence"])
+    # Each worker reads the index once for all its tasks, and texts become Python strings a few at a time.
+    shared = SparkSession.active().sparkContext.broadcast(index)
+
+    @F.arrow_udf("score double, evidence array<bigint>")
+    def score(column: pa.Array) -> pa.Array:
+        known = shared.value
+        votes = [vote for texts in batches(text.as_py() for text in column) for vote in known.votes([word_counts(text) for text in texts])]
+        return pa.StructArray.from_arrays([pa.array([known.calibrated(share) for share, _ in votes], pa.float64()),
+                                           pa.array([evidence for _, evidence in votes], pa.list_(pa.int64()))], ["score", "evidence"])
 
     return score(text)
 

@@ -122,6 +122,13 @@ def test_packing_is_gapless_and_complete(docs):
         assert held.length.sum() <= 64
 
 
+def test_a_filter_on_what_is_left_reads_texts_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "x a b c d"), (3, "a b c d")], "doc_id long, text string")
+    left = substrings.remove_repeats(docs, window=3).where("n_removed < n_words")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, "a b c d"), (2, "x")]
+
+
 def test_packing_remembers_only_words_that_come_again():
     encoder = packing.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["few bugs few", " ".join(f"word{k}" for k in range(2000)), "bugs, few", None]
